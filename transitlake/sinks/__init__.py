@@ -1,0 +1,119 @@
+"""Writing stored tables: clustered Parquet, snapshots, compaction and relational databases.
+
+* ``write_keyed_table`` stores rows hash-clustered by the table's distribution
+  column and sorted by it within each file, so later joins and lookups on that
+  column read few files and skip row groups by their min/max statistics.
+* ``export_snapshot`` writes one zstd-compressed copy of several tables to any
+  Hadoop file system and replaces the previous copy as a whole.
+* ``compact_table`` rewrites a table into fewer, larger files clustered by its
+  distribution column and refreshes its statistics for the optimizer.
+* ``write_jdbc`` writes a table into a relational database in batches over a
+  bounded number of connections.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from transitlake.plans.store import list_dir, path_exists
+
+#: Rows per database batch and the most connections writing at once.
+JDBC_BATCH_ROWS = 2000
+JDBC_MAX_CONNECTIONS = 10
+
+
+def clustered(df: DataFrame, column: str | None, partitions: int | None = None) -> DataFrame:
+    """Rows hash-partitioned by ``column`` and sorted by it within each partition."""
+    if column is None:
+        return df
+    out = df.repartition(partitions, column) if partitions else df.repartition(column)
+    return out.sortWithinPartitions(column)
+
+
+def write_keyed_table(df: DataFrame, path: str, distribution: str | None, mode: str = "errorifexists") -> DataFrame:
+    """Store ``df`` at ``path`` clustered by its distribution column; return it read back."""
+    clustered(df, distribution).write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write every table, zstd-compressed, as the new snapshot under ``target``.
+
+    The copy is written to a fresh folder ``target/snapshot-<id>`` and then
+    named current in ``target/CURRENT``; a reader follows that name, so it sees
+    either the previous snapshot or the new one whole, never a mix. Returns
+    (table_name, rows) read back from the new snapshot.
+    """
+    folder = f"{target.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/{name}")
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("overwrite").text(
+        f"{target.rstrip('/')}/CURRENT"
+    )
+    return read_snapshot_counts(spark, target)
+
+
+def current_snapshot(spark: SparkSession, target: str) -> str | None:
+    pointer = f"{target.rstrip('/')}/CURRENT"
+    if not path_exists(spark, pointer):
+        return None
+    row = spark.read.text(pointer).first()
+    return row[0] if row else None
+
+
+def read_snapshot_counts(spark: SparkSession, target: str) -> DataFrame:
+    folder = current_snapshot(spark, target)
+    rows = []
+    for name in sorted(list_dir(spark, folder)):
+        rows.append((name, spark.read.parquet(f"{folder}/{name}").count()))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def compact_table(df: DataFrame, path: str, distribution: str | None, target_rows_per_file: int = 2_000_000) -> DataFrame:
+    """Rewrite ``df`` at ``path`` into files of about ``target_rows_per_file`` rows, clustered
+    by its distribution column; return it read back."""
+    rows = df.count()
+    files = max(1, -(-rows // target_rows_per_file))
+    clustered(df, distribution, files).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def refresh_statistics(spark: SparkSession, name: str, path: str) -> None:
+    """Register ``path`` as table ``name`` and compute its table and column statistics."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    batch_rows: int = JDBC_BATCH_ROWS,
+    connections: int = JDBC_MAX_CONNECTIONS,
+    properties: dict | None = None,
+) -> None:
+    """Replace ``table`` in the database at ``url`` with ``df``.
+
+    Each task holds one connection and sends ``batch_rows`` rows per batch;
+    the frame is first cut into at most ``connections`` partitions so the
+    database never sees more concurrent writers than that.
+    """
+    props = dict(properties or {})
+    (
+        df.coalesce(connections)
+        .write.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("batchsize", batch_rows)
+        .option("numPartitions", connections)
+        .options(**props)
+        .mode("overwrite")
+        .save()
+    )
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
