@@ -91,3 +91,11 @@ def find_departures(
 def stop_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A WGS84 point and its WKT for every stored stop and terminal."""
     return N.stop_points(read_table(spark, sf_dir, "stops"), read_table(spark, sf_dir, "terminals"))
+
+
+def sql_transit_functions(spark: SparkSession, sf_dir: str, date=NETWORK_DATE) -> DataFrame:
+    """stop_modes called from SQL for every stored stop, after registering the five SQL functions."""
+    from transitlake.functions.sql import stop_modes_sql
+
+    tables = {name: read_table(spark, sf_dir, name) for name in ("stops", "route_segments", "routes")}
+    return stop_modes_sql(spark, tables, date)
