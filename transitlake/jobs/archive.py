@@ -30,6 +30,7 @@ from transitlake.plans.imports import (
     typed_members,
     value_columns,
 )
+from transitlake.plans.records import member_records
 from transitlake.plans.store import TableStore
 from transitlake.sources.catalog import selected_tables
 
@@ -89,75 +90,127 @@ def apply_table(
     store: TableStore,
     lines: DataFrame,
     layout: L.Layout,
-    archive: str,
+    archives: Sequence[str],
     as_of,
     now,
     remove: bool = True,
     load: bool = True,
-) -> tuple:
-    """Apply one archive's members of one layout; returns the counts row and the new table."""
+    records: DataFrame | None = None,
+    report: bool = True,
+) -> tuple | None:
+    """Apply the archives' members of one layout (in name order) and write the new table.
+
+    Returns the counts row when ``report`` is set.
+    """
     if layout is L.EQUIPMENT:
         if not load:
-            return None, None
-        table = replace_whole_table(store.spark, lines, layout, [archive], now)
+            return None
+        table = replace_whole_table(store.spark, lines, layout, archives, now, records)
         out = write_table(store, layout, table)
+        if not report:
+            return None
         loaded = out.count()
-        rejected = D.rejected(typed_members(lines, layout, [archive])).count()
-        return (layout.table, loaded, 0, rejected, 0, loaded), out
-    changes = table_changes(lines, layout, [archive], as_of)
+        rejected = D.rejected(typed_members(lines, layout, archives, records)).count()
+        return (layout.table, loaded, 0, rejected, 0, loaded)
+    changes = table_changes(lines, layout, archives, as_of, records=records)
     before = strip_store(current_table(store, layout), layout)
     loads = changes.loads if load else None
     tombs = changes.tombstones if remove else None
     if loads is None and tombs is None:
-        return (layout.table, 0, 0, 0, 0, before.count()), None
+        return (layout.table, 0, 0, 0, 0, before.count()) if report else None
     keys, cols = layout.key, value_columns(layout)
-    deleted = 0
-    if tombs is not None:
-        deleted = before.join(tombs.select(*keys).distinct(), list(keys), "left_semi").count()
-    merged = finish_table(M.apply_changes(before, loads, tombs, keys, cols, now), layout)
+    observation = Observation(f"apply_{layout.table}") if report else None
+    merged = finish_table(M.apply_changes(before, loads, tombs, keys, cols, now, observation), layout)
     store.append("_quarantine", changes.rejects.withColumn("table_name", F.lit(layout.table)))
     out = write_table(store, layout, merged)
+    if not report:
+        return None
     loaded = loads.count() if loads is not None else 0
     held = changes.held_back.count() if (load and changes.held_back is not None) else 0
-    return (layout.table, loaded, deleted, changes.rejects.count(), held, out.count()), out
+    deleted = observation.get.get("rows_removed", 0)
+    return (layout.table, loaded, deleted, changes.rejects.count(), held, out.count())
 
 
-def apply_archive(
+def apply_archives(
     spark: SparkSession,
     inputs: Inputs,
     store: TableStore,
-    archive: str,
+    archives: Sequence[str],
     as_of,
     now,
     remove: bool = True,
     load: bool = True,
     tables: Sequence[str] | None = None,
     feed: int = 0,
-) -> tuple[str, list[tuple]]:
-    """Apply one archive to every selected table and record the run; returns (outcome, counts)."""
+    lines: DataFrame | None = None,
+    report: bool = False,
+) -> tuple[dict[str, str], list[tuple]]:
+    """Apply archives in name order to every selected table and record each run in the ledger.
+
+    All archives are folded per key in one pass per table. An archive without
+    any member is recorded corrupt and changes nothing. Returns the outcome
+    per archive and, with ``report``, the counts per table.
+    """
     ledger = Ledger(spark, inputs, store)
-    ledger.record(feed, archive, "started", now, None)
     started = time.monotonic()
-    lines = inputs.lines()
-    present = members_present(lines, archive)
-    if not present:
-        ledger.record(feed, archive, "corrupt", now, int(time.monotonic() - started))
-        return "corrupt", []
+    lines = inputs.lines() if lines is None else lines
+    archives = sorted(archives)
+    lines = lines.filter(F.col("archive").isin(archives))
+    found = {r[0]: r[1] for r in lines.groupBy("archive").agg(F.collect_set("member")).collect()}
+    outcomes = {}
+    for name in archives:
+        ledger.record(feed, name, "started", now, None)
+    readable = [a for a in archives if found.get(a)]
+    for name in archives:
+        if name not in found:
+            ledger.record(feed, name, "corrupt", now, int(time.monotonic() - started))
+            outcomes[name] = "corrupt"
+    if not readable:
+        return outcomes, []
+    present = set().union(*[found[a] for a in readable])
+    selected = [
+        lay
+        for lay in L.LAYOUTS
+        if lay.table in selected_tables(tables) and ({lay.data_member, lay.removed_member} & present)
+    ]
     rows = []
     try:
-        for layout in L.LAYOUTS:
-            if layout.table not in selected_tables(tables):
-                continue
-            if not ({layout.data_member, layout.removed_member} & present):
+        members = [m for lay in selected for m in (lay.data_member, lay.removed_member)]
+        records = member_records(lines, members, readable)
+        for layout in selected:
+            if layout is L.EQUIPMENT and layout.data_member not in present:
                 continue
-            counts, _ = apply_table(store, lines, layout, archive, as_of, now, remove, load)
+            counts = apply_table(store, lines, layout, readable, as_of, now, remove, load, records, report)
             if counts is not None:
                 rows.append(counts)
     except Exception:
-        ledger.record(feed, archive, "failed", now, int(time.monotonic() - started))
+        for name in readable:
+            ledger.record(feed, name, "failed", now, int(time.monotonic() - started))
         raise
-    ledger.record(feed, archive, "succeeded", now, int(time.monotonic() - started))
-    return "succeeded", rows
+    for name in readable:
+        ledger.record(feed, name, "succeeded", now, int(time.monotonic() - started))
+        outcomes[name] = "succeeded"
+    return outcomes, rows
+
+
+def apply_archive(
+    spark: SparkSession,
+    inputs: Inputs,
+    store: TableStore,
+    archive: str,
+    as_of,
+    now,
+    remove: bool = True,
+    load: bool = True,
+    tables: Sequence[str] | None = None,
+    feed: int = 0,
+    lines: DataFrame | None = None,
+) -> tuple[str, list[tuple]]:
+    """Apply one archive to every selected table and record the run; returns (outcome, counts)."""
+    outcomes, rows = apply_archives(
+        spark, inputs, store, [archive], as_of, now, remove, load, tables, feed, lines, report=True
+    )
+    return outcomes[archive], rows
 
 
 def apply_export_archive(
@@ -334,3 +387,23 @@ def run_nightly_import(
 def latest_applied(spark: SparkSession, ledger_events: DataFrame, feed: int) -> str | None:
     row = latest_import(ledger_state(ledger_events).filter(F.col("success"))).filter(F.col("feed") == feed).first()
     return row["filename"] if row is not None else None
+
+
+def apply_arriving_archives(
+    spark: SparkSession, inputs: Inputs, store: TableStore, feed: int, as_of, now
+):
+    """A ``foreachBatch`` function applying newly arrived archives once each, in name order.
+
+    Archives whose name is not greater than the feed's latest successfully
+    applied archive (by the ledger in the store) are skipped; the rest of the
+    micro-batch is applied in one pass per table.
+    """
+
+    def apply_batch(lines: DataFrame, batch_id: int) -> None:
+        names = sorted(r[0] for r in lines.select("archive").distinct().collect())
+        latest = latest_applied(spark, Ledger(spark, inputs, store).events(), feed)
+        pending = [n for n in names if latest is None or n > latest]
+        if pending:
+            apply_archives(spark, inputs, store, pending, as_of, now, feed=feed, lines=lines)
+
+    return apply_batch

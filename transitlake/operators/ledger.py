@@ -32,17 +32,24 @@ def _at(event: Column | bool) -> Column:
     return F.when(event, F.struct("ts", "event_id"))
 
 
-def ledger_state(events: DataFrame) -> DataFrame:
-    """One ledger row per (feed, filename)."""
+def ledger_partials(events: DataFrame) -> DataFrame:
+    """The grouped aggregation behind the ledger: one row of partial state per (feed, filename).
+
+    Every aggregate is a plain ``min``/``max``, so the same expression serves
+    batch jobs and streaming aggregation with state kept across restarts.
+    """
     ev = F.col("event")
-    is_completion = ev.isin(*COMPLETIONS)
-    folded = events.groupBy("feed", "filename").agg(
+    return events.groupBy("feed", "filename").agg(
         F.min(F.when(ev == STARTED, F.col("ts"))).alias("import_start"),
         F.max(F.struct("ts", "event_id", "event")).alias("_last"),
-        F.max(F.when(is_completion, F.struct("ts", "event_id", "duration"))).alias("_done"),
+        F.max(F.when(ev.isin(*COMPLETIONS), F.struct("ts", "event_id", "duration"))).alias("_done"),
         F.max(_at(ev == STARTED)).alias("_start"),
         F.max(_at(ev == CORRUPT)).alias("_corrupt"),
     )
+
+
+def ledger_from_partials(folded: DataFrame) -> DataFrame:
+    """Ledger rows from the partial state of ``ledger_partials``."""
     last_done = F.col("_last.event").isin(*COMPLETIONS)
     corrupt_after_start = F.col("_corrupt").isNotNull() & (
         F.col("_start").isNull() | (F.col("_corrupt") > F.col("_start"))
@@ -58,6 +65,11 @@ def ledger_state(events: DataFrame) -> DataFrame:
     )
 
 
+def ledger_state(events: DataFrame) -> DataFrame:
+    """One ledger row per (feed, filename)."""
+    return ledger_from_partials(ledger_partials(events))
+
+
 def latest_import(ledger: DataFrame) -> DataFrame:
     """Per feed, the row with the latest import start among archives not marked corrupt."""
     usable = ledger.filter(~F.col("file_error") & F.col("import_start").isNotNull())

@@ -75,7 +75,9 @@ def apply_folded(
     """Apply folded changes to a keyed store; returns the new table (``cols`` + ``stamp``).
 
     With an ``observation``, the write of the result also counts the stored rows
-    it deletes (``rows_deleted``) and overwrites (``rows_updated``).
+    that end deleted (``rows_deleted``), that a removal hit at any point
+    (``rows_removed``, re-loaded ones included) and that are overwritten
+    (``rows_updated``).
     """
     now_col = F.lit(now).cast("timestamp")
     value_cols = [c for c in cols if c not in keys]
@@ -86,6 +88,7 @@ def apply_folded(
             observation,
             F.count_if(changed & ~F.col("_is_load")).alias("rows_deleted"),
             F.count_if(changed & F.col("_is_load")).alias("rows_updated"),
+            F.count_if(changed & F.col("_had_removal")).alias("rows_removed"),
         )
     survivors = joined.filter(~changed | F.col("_is_load"))
     loaded = changed & F.col("_is_load")

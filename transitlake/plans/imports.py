@@ -51,7 +51,9 @@ def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def typed_members(lines: DataFrame, layout: Layout, archives: Sequence[str] | None) -> DataFrame:
+def typed_members(
+    lines: DataFrame, layout: Layout, archives: Sequence[str] | None, records: DataFrame | None = None
+) -> DataFrame:
     """Typed data records and typed tombstones of one layout, materialized together.
 
     Data records carry every field, tombstones only the key; both keep their
@@ -59,7 +61,8 @@ def typed_members(lines: DataFrame, layout: Layout, archives: Sequence[str] | No
     held-back rows one shared scan, and keeps the decode expressions out of the
     plans that follow.
     """
-    records = P.layout_records(lines, layout, archives, checkpoint=False)
+    if records is None:
+        records = P.layout_records(lines, layout, archives, checkpoint=False)
     data = P.typed_data(records, layout)
     tombs = P.typed_tombstones(records, layout)
     return materialize(data.unionByName(tombs, allowMissingColumns=True))
@@ -71,9 +74,18 @@ def table_changes(
     archives: Sequence[str] | None,
     as_of,
     days: int = 4,
+    records: DataFrame | None = None,
 ) -> TableChanges:
+    """The change set of one layout over the given archives.
+
+    ``records`` may hold repaired records already (of these archives); they
+    are then used instead of repairing the lines again.
+    """
+    if records is not None:
+        records = records.filter(F.col("member").isin(layout.data_member, layout.removed_member))
     if layout is GEOMETRY:
-        records = P.layout_records(lines, layout, archives)
+        if records is None:
+            records = P.layout_records(lines, layout, archives)
         tomb_typed = P.typed_tombstones(records, layout)
         tombstones = D.good(tomb_typed).select("archive", *layout.key).distinct()
         point_text = materialize(P.geometry_point_text(records))
@@ -90,7 +102,7 @@ def table_changes(
         )
         held = None
     else:
-        typed_all = typed_members(lines, layout, archives)
+        typed_all = typed_members(lines, layout, archives, records)
         records = typed_all
         typed = typed_all.filter(F.col("member") == layout.data_member)
         tomb_typed = typed_all.filter(F.col("member") == layout.removed_member).select(
@@ -125,13 +137,18 @@ def merge_changes(store: DataFrame, changes: TableChanges, now, observation=None
     return finish_table(merged, layout)
 
 
-def replace_whole_table(spark: SparkSession, lines: DataFrame, layout: Layout, archives, now) -> DataFrame:
+def replace_whole_table(
+    spark: SparkSession, lines: DataFrame, layout: Layout, archives, now, records: DataFrame | None = None
+) -> DataFrame:
     """The newest archive carrying the table's data member defines the whole table.
 
     A member present with no valid records empties the table; archives without
     it leave the table as the previous carrier set it. Removal files do not apply.
     """
-    records = P.layout_records(lines, layout, archives, removed=False)
+    if records is None:
+        records = P.layout_records(lines, layout, archives, removed=False)
+    else:
+        records = records.filter(F.col("member") == layout.data_member)
     loads = D.dedupe_by_key(D.good(P.typed_data(records, layout)), layout.key)
     carriers = select_archives(select_members(lines, [layout.data_member]), archives)
     newest = carriers.agg(F.max("archive").alias("archive"))

@@ -1,0 +1,107 @@
+"""Continuous jobs on Structured Streaming.
+
+* ``ingest_archives`` applies export archives as their lines land in a
+  folder: a file stream read with ``availableNow`` (so a run drains what has
+  arrived and stops), one micro-batch per file, and ``foreachBatch`` applying
+  each archive in name order. The stream checkpoint keeps progress across
+  restarts, and the ledger recorded in the store skips archives already
+  applied (or older than the last one applied), so a replay changes nothing.
+* ``maintain_ledger`` keeps the import ledger current while events arrive: a
+  streaming aggregation with no watermark (late events are always accepted)
+  whose updated rows are merged by key into a new version of the ledger table
+  at every micro-batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from transitlake.operators.ledger import ledger_from_partials, ledger_partials
+from transitlake.plans.store import TableStore
+
+LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("archive", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("ord", T.LongType()),
+        T.StructField("line", T.BinaryType()),
+    ]
+)
+
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("feed", T.LongType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("event", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("duration", T.IntegerType()),
+    ]
+)
+
+
+def ingest_archives(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    apply_batch,
+    files_per_batch: int = 1000,
+) -> None:
+    """Drain the landing folder of export lines through ``apply_batch(lines, batch_id)``."""
+    stream = (
+        spark.readStream.schema(LINES_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing)
+    )
+    query = (
+        stream.writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+LEDGER_TABLE = "ledger_state"
+KEY = ["feed", "filename"]
+
+
+def merge_ledger_batch(store: TableStore):
+    """A ``foreachBatch`` function merging updated ledger rows into the store's ledger table."""
+
+    def merge(updated: DataFrame, batch_id: int) -> None:
+        rows = ledger_from_partials(updated)
+        current = store.read(LEDGER_TABLE)
+        merged = rows if current is None else current.join(rows.select(*KEY), KEY, "left_anti").unionByName(rows)
+        store.write(LEDGER_TABLE, merged, cluster_by="feed")
+
+    return merge
+
+
+def maintain_ledger(
+    spark: SparkSession,
+    landing: str,
+    store: TableStore,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Fold the events landing in ``landing`` into the store's ledger table; returns the table."""
+    events = (
+        spark.readStream.schema(EVENTS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing)
+    )
+    query = (
+        ledger_partials(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(merge_ledger_batch(store))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return store.read(LEDGER_TABLE)
