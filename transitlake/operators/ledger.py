@@ -8,7 +8,7 @@ single grouped aggregation with partial aggregation on the map side:
 * ``import_start``: the first ``started`` time (a start never clears it);
 * ``import_end`` and ``success``: set by the last event when it is a completion,
   cleared when it is a start;
-* ``duration``: from the last completion event, 0 before any;
+* ``duration``: copied from the last completion event (null included), 0 before any;
 * ``file_error``: a ``corrupt`` event after the last start.
 
 Applying an event twice in a row changes nothing, so events logged twice under
@@ -60,7 +60,7 @@ def ledger_from_partials(folded: DataFrame) -> DataFrame:
         "import_start",
         F.when(last_done, F.col("_last.ts")).alias("import_end"),
         (F.col("_last.event") == SUCCEEDED).alias("success"),
-        F.coalesce(F.col("_done.duration"), F.lit(0)).cast("int").alias("duration"),
+        F.when(F.col("_done").isNull(), F.lit(0)).otherwise(F.col("_done.duration")).cast("int").alias("duration"),
         corrupt_after_start.alias("file_error"),
     )
 
