@@ -24,7 +24,9 @@ from transitlake.plans import records as P
 from transitlake.sources.catalog import route_members
 from transitlake.sources.tables import decode_lines, export_lines, read_table
 
-GOOD = F.col("status").isin(*R.GOOD_STATUSES)
+def is_good() -> Column:
+    """Records that came out whole or were rejoined."""
+    return F.col("status").isin(*R.GOOD_STATUSES)
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,13 +60,13 @@ def stitch_broken_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_fixed_width(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Departure records sliced into trimmed text fields (no defaults)."""
-    recs = _departure_records(spark, sf_dir).filter(GOOD)
+    recs = _departure_records(spark, sf_dir).filter(is_good())
     return D.decode_fixed_width(recs, L.DEPARTURE, ["archive", "member", "first_ord"])
 
 
 def fill_blank_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """extra_departure of every departure record, 'N' when blank."""
-    recs = _departure_records(spark, sf_dir).filter(GOOD)
+    recs = _departure_records(spark, sf_dir).filter(is_good())
     decoded = D.fill_defaults(D.decode_fixed_width(recs, L.DEPARTURE, ["archive", "member", "first_ord"]), L.DEPARTURE)
     return decoded.select("archive", "member", "first_ord", "extra_departure")
 
@@ -97,8 +99,8 @@ def _field_rows(decoded: DataFrame, fields: Sequence[str], value, out_type: str)
 def parse_numeric_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Integer fields of departures and the decimal coordinates of stops, by their leading number."""
     meta = ["archive", "member", "first_ord"]
-    dep = _records(spark, sf_dir, [L.DEPARTURE.data_member]).filter(GOOD)
-    stop = _records(spark, sf_dir, [L.STOP.data_member]).filter(GOOD)
+    dep = _records(spark, sf_dir, [L.DEPARTURE.data_member]).filter(is_good())
+    stop = _records(spark, sf_dir, [L.STOP.data_member]).filter(is_good())
     ints = [f.name for f in L.DEPARTURE.named if f.type == L.INTEGER]
     a = _field_rows(
         D.decode_fixed_width(dep, L.DEPARTURE, meta), ints, lambda _, c: int_prefix(c), "decimal(18,6)"
@@ -111,14 +113,14 @@ def parse_numeric_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_date_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """date_begin, date_end and date_modified of departure records read as exactly yyyyMMdd."""
-    recs = _departure_records(spark, sf_dir).filter(GOOD)
+    recs = _departure_records(spark, sf_dir).filter(is_good())
     decoded = D.decode_fixed_width(recs, L.DEPARTURE, ["archive", "member", "first_ord"])
     return _field_rows(decoded, ["date_begin", "date_end", "date_modified"], lambda _, c: date8(c), "date")
 
 
 def parse_coded_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three departure flags as booleans and the direction code checked against '1' and '2'."""
-    recs = _departure_records(spark, sf_dir).filter(GOOD)
+    recs = _departure_records(spark, sf_dir).filter(is_good())
     decoded = D.decode_fixed_width(recs, L.DEPARTURE, ["archive", "member", "first_ord"])
 
     def value(name: str, c: Column) -> Column:
@@ -169,7 +171,7 @@ def _geometry_records(spark: SparkSession, sf_dir: str, removed: bool = False) -
 
 def label_key_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of consecutive geometry records sharing a route version key (as text)."""
-    recs = _geometry_records(spark, sf_dir).filter(GOOD)
+    recs = _geometry_records(spark, sf_dir).filter(is_good())
     decoded = D.decode_fixed_width(recs, L.GEOMETRY, ["archive", "member", "first_ord"])
     runs = R.label_runs(decoded, L.GEOMETRY.key, ("archive", "member"), "first_ord")
     return runs.select("archive", "first_ord", "run_id", "run_position")
@@ -177,7 +179,7 @@ def label_key_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def renumber_shape_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Geometry records whose stored index is overwritten by their position in their run."""
-    recs = _geometry_records(spark, sf_dir).filter(GOOD)
+    recs = _geometry_records(spark, sf_dir).filter(is_good())
     return R.renumber_points(recs).select("archive", "first_ord", "point_index", "text")
 
 
@@ -256,8 +258,8 @@ def typed_all_layouts(records: DataFrame) -> DataFrame:
     for lay in L.LAYOUTS:
         data = records.filter(F.col("member") == lay.data_member)
         if lay is L.GEOMETRY:
-            good = R.renumber_points(data.filter(GOOD)).drop("point_index")
-            data = good.unionByName(data.filter(~GOOD))
+            good = R.renumber_points(data.filter(is_good())).drop("point_index")
+            data = good.unionByName(data.filter(~is_good()))
         parts.append(D.typed_records(data, lay).select("archive", "member", "first_ord", "reasons"))
         tombs = D.typed_records(records.filter(F.col("member") == lay.removed_member), lay, key_only=True)
         parts.append(tombs.select("archive", "member", "first_ord", "reasons"))
