@@ -9,6 +9,7 @@ plain loop over each file's lines in order.
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -117,3 +118,18 @@ def test_label_runs_and_renumbering(spark):
         prev = text[:24]
         assert got[o].point_index == position
         assert got[o].text == text[:32] + str(position).zfill(4) + text[36:]
+
+
+def test_position_in_group_equals_row_number_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from transitlake.operators.ordered import position_in_group
+
+    rnd = random.Random(9)
+    # One group holds most rows, spread over many first-order values; one group key is null.
+    rows = [("hot" if rnd.random() < 0.7 else rnd.choice(["a", "b", None]), rnd.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int, i int")
+    got = position_in_group(df, ["g"], ["t", "i"], "pos")
+    expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("t", "i")))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())

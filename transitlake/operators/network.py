@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions import point, point_wkt, route_mode
+from transitlake.operators.ordered import position_in_group
 
 ROUTE_KEY = ("route_id", "direction", "date_begin", "date_end")
 SEGMENT_KEY = (*ROUTE_KEY, "stop_index")
@@ -128,13 +129,12 @@ def stop_timetable(departures: DataFrame, routes: DataFrame, date) -> DataFrame:
     """Every stop's departures on ``date``, with mode, numbered in time order per (stop, day type)."""
     cols = ["stop_id", "day_type", *ROUTE_KEY, "hours", "minutes", "is_next_day", "extra_departure"]
     x = departures_with_mode(departures, routes, date, cols).withColumn("minute_of_day", minute_of_day())
-    order = Window.partitionBy("stop_id", "day_type").orderBy(
-        "minute_of_day", "route_id", "direction", "extra_departure", "date_begin", "date_end"
-    )
+    order = ["minute_of_day", "route_id", "direction", "extra_departure", "date_begin", "date_end"]
+    x = position_in_group(x, ["stop_id", "day_type"], order, "seq")
     return x.select(
         "stop_id",
         "day_type",
-        F.row_number().over(order).cast("int").alias("seq"),
+        "seq",
         "route_id",
         "direction",
         "minute_of_day",

@@ -143,3 +143,30 @@ def segments(
         .cast("int"),
     )
     return df.drop("_flag", "_rn", "_lstart", "_lstart_rn", "_pstart", "_carry_in")
+
+
+
+def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its group, in ``order``.
+
+    The same numbers as ``row_number`` over a window partitioned by ``group``,
+    without putting a whole group into one task. The first order column cuts a
+    group into pieces: rows are counted per (group, first order value) with a
+    map-side partial aggregation, the counts of the earlier pieces of a group
+    are summed over that small table, and ``row_number`` only runs within a
+    piece. A hot group thus spreads over as many tasks as it has distinct first
+    order values (a stop's departures over the 2,880 minutes of two days).
+    """
+    head, rest = order[0], list(order[1:])
+    piece = [*group, head]
+    counts = df.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*group).orderBy(head).rowsBetween(_UNBOUNDED, -1))
+    offsets = counts.select(
+        *[F.col(c).alias(f"_p_{c}") for c in piece], F.coalesce(before, F.lit(0)).alias("_before")
+    )
+    cond = F.lit(True)
+    for c in piece:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    joined = df.join(offsets, cond).drop(*[f"_p_{c}" for c in piece])
+    local = F.row_number().over(Window.partitionBy(*piece).orderBy(*rest)) if rest else F.lit(1)
+    return joined.withColumn(out, (local + F.col("_before")).cast("int")).drop("_before")
