@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transitlake import layouts as L
 from transitlake.jobs.common import Inputs, default_clock
+from transitlake.operators.diff import table_diff
 from transitlake.plans.imports import import_tables
 
 
@@ -118,3 +119,25 @@ def import_route_geometry(spark: SparkSession, sf_dir: str, archives=None, as_of
 def replace_equipment(spark: SparkSession, sf_dir: str, archives=None, as_of=None, now=None) -> DataFrame:
     """Replace the whole equipment table with the newest archive's equipment file."""
     return run_import(spark, sf_dir, L.EQUIPMENT, archives, as_of, now)
+
+
+#: Layouts of the tables the input folder stores, by stored table name.
+STORED_BY_NAME = {layout.stored_name: layout for layout in L.LAYOUTS if layout.stored_name}
+
+
+def table_version_diff(
+    spark: SparkSession, sf_dir: str, table: str = "departures", archives=None, as_of=None, now=None
+) -> DataFrame:
+    """What an import changes in a stored table, key by key.
+
+    Applies the archives to the stored table (as its import job does, writing a
+    new version) and compares that version with the stored one: every key
+    inserted, deleted or updated, and for updates the columns whose values
+    changed. The import stamp ``date_imported`` is not compared, nor a derived
+    point column (the coordinates it is made from are).
+    """
+    layout = STORED_BY_NAME[table]
+    old = Inputs(spark, sf_dir).table(table)
+    new = run_import(spark, sf_dir, layout, archives, as_of, now)
+    columns = [c for c in layout.names if c not in layout.key and c in old.columns and c in new.columns]
+    return table_diff(old, new, layout.key, columns)

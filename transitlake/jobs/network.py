@@ -76,6 +76,21 @@ def active_network_on_date(spark: SparkSession, sf_dir: str, date=NETWORK_DATE)
     )
 
 
+def stop_departures_per_hour(spark: SparkSession, sf_dir: str, date=NETWORK_DATE) -> DataFrame:
+    """Departures valid on the date per stop, day type and hour of the service day."""
+    return N.stop_departures_per_hour(read_table(spark, sf_dir, "departures"), date)
+
+
+def route_headways(spark: SparkSession, sf_dir: str, date=NETWORK_DATE) -> DataFrame:
+    """Minutes between consecutive departures at each route version's first stop on the date."""
+    return N.route_headways(read_table(spark, sf_dir, "departures"), read_table(spark, sf_dir, "routes"), date)
+
+
+def stops_without_service(spark: SparkSession, sf_dir: str, date=NETWORK_DATE) -> DataFrame:
+    """Stored stops that no departure valid on the date serves."""
+    return N.stops_without_service(read_table(spark, sf_dir, "stops"), read_table(spark, sf_dir, "departures"), date)
+
+
 def find_departures(
     spark: SparkSession,
     sf_dir: str,
@@ -246,6 +261,37 @@ FROM terminals
 """
 
 
+STOP_DEPARTURES_PER_HOUR_SQL = """
+SELECT stop_id, day_type, CAST(hours + CASE WHEN is_next_day THEN 24 ELSE 0 END AS INTEGER) AS hour,
+       count(*) AS departures, count(DISTINCT route_id) AS routes
+FROM departures
+WHERE date_begin <= DATE '{date}' AND date_end >= DATE '{date}'
+GROUP BY 1, 2, 3
+"""
+
+ROUTE_HEADWAYS_SQL = """
+WITH o AS (SELECT DISTINCT route_id, direction, date_begin, date_end, originstop_id FROM routes),
+d AS (
+  SELECT d.route_id, d.direction, d.date_begin, d.date_end, d.day_type, d.stop_id, d.extra_departure,
+         CAST(d.hours * 60 + d.minutes + CASE WHEN d.is_next_day THEN 1440 ELSE 0 END AS INTEGER) AS minute_of_day
+  FROM departures d
+  WHERE d.date_begin <= DATE '{date}' AND d.date_end >= DATE '{date}'
+    AND EXISTS (SELECT 1 FROM o WHERE o.route_id = d.route_id AND o.direction = d.direction
+                AND o.date_begin = d.date_begin AND o.date_end = d.date_end AND o.originstop_id = d.stop_id)
+)
+SELECT route_id, direction, date_begin, date_end, day_type, stop_id, minute_of_day, extra_departure,
+       CAST(minute_of_day - lag(minute_of_day) OVER (PARTITION BY route_id, direction, date_begin, date_end, day_type
+                                                    ORDER BY minute_of_day, extra_departure) AS INTEGER) AS headway
+FROM d
+"""
+
+STOPS_WITHOUT_SERVICE_SQL = """
+SELECT s.stop_id, s.name_fi, s.terminal_id
+FROM stops s
+WHERE NOT EXISTS (SELECT 1 FROM departures d WHERE d.stop_id = s.stop_id
+                  AND d.date_begin <= DATE '{date}' AND d.date_end >= DATE '{date}')
+"""
+
 def network_sql(date=NETWORK_DATE) -> dict[str, str]:
     """The reference SQL of every network job, with ``date`` filled in."""
     d = date.isoformat()
@@ -262,4 +308,7 @@ def network_sql(date=NETWORK_DATE) -> dict[str, str]:
         "active_network_on_date": ACTIVE_NETWORK_ON_DATE_SQL.format(date=d),
         "find_departures": FIND_DEPARTURES_SQL,
         "stop_points": STOP_POINTS_SQL,
+        "stop_departures_per_hour": STOP_DEPARTURES_PER_HOUR_SQL.format(date=d),
+        "route_headways": ROUTE_HEADWAYS_SQL.format(date=d),
+        "stops_without_service": STOPS_WITHOUT_SERVICE_SQL.format(date=d),
     }

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import point, point_wkt, route_mode
@@ -256,3 +256,56 @@ def find_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def departure_hour() -> Column:
+    """Hour of the departure counted from the start of the service day (24 and later after midnight)."""
+    return (F.col("hours") + F.when(F.col("is_next_day"), F.lit(24)).otherwise(F.lit(0))).cast("int")
+
+
+def stop_departures_per_hour(departures: DataFrame, date) -> DataFrame:
+    """Departures valid on ``date`` per stop, day type and hour, with the distinct routes serving them.
+
+    A plain grouped count: every task reduces its rows to one per group before
+    the shuffle, so a busy stop or the hot route costs one row per task.
+    """
+    valid = departures.filter(_valid_on(date)).select("stop_id", "day_type", "route_id", departure_hour().alias("hour"))
+    return valid.groupBy("stop_id", "day_type", "hour").agg(
+        F.count(F.lit(1)).alias("departures"), F.count_distinct("route_id").alias("routes")
+    )
+
+
+def route_origins(routes: DataFrame) -> DataFrame:
+    """One origin stop per route version (copies of a version collapse)."""
+    return routes.select(*ROUTE_KEY, F.col("originstop_id").alias("stop_id")).dropDuplicates(list(ROUTE_KEY))
+
+
+def route_headways(departures: DataFrame, routes: DataFrame, date) -> DataFrame:
+    """Gaps between consecutive departures at each route version's first stop on ``date``.
+
+    Departures valid on the date are kept where they leave the origin stop of
+    their own route version; within each (route version, day type) they are
+    ordered by minute of the service day, and ``headway`` is the number of
+    minutes since the previous one (null for the first). The window groups by
+    route version, day type and one stop, whose key leaves at most two
+    departures (regular and extra) per minute of the day, so no group grows
+    with the table. The origins are one row per route version and are joined
+    like any small dimension (broadcast by the adaptive planner when small).
+    """
+    cols = ["stop_id", "day_type", *ROUTE_KEY, "hours", "minutes", "is_next_day", "extra_departure"]
+    valid = departures.filter(_valid_on(date)).select(*cols)
+    at_origin = valid.join(route_origins(routes), [*ROUTE_KEY, "stop_id"], "left_semi")
+    x = at_origin.withColumn("minute_of_day", minute_of_day())
+    w = Window.partitionBy(*ROUTE_KEY, "day_type").orderBy("minute_of_day", "extra_departure")
+    gap = (F.col("minute_of_day") - F.lag("minute_of_day").over(w)).cast("int")
+    return x.select(*ROUTE_KEY, "day_type", "stop_id", "minute_of_day", "extra_departure", gap.alias("headway"))
+
+
+def stops_without_service(stops: DataFrame, departures: DataFrame, date) -> DataFrame:
+    """Stored stops that no departure valid on ``date`` serves.
+
+    The served stop ids are made distinct (partially, on the map side) before
+    the anti join, so the shuffle carries one row per stop and task.
+    """
+    served = departures.filter(_valid_on(date)).select("stop_id").distinct()
+    return stops.select("stop_id", "name_fi", "terminal_id").join(served, "stop_id", "left_anti")
