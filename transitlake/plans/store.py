@@ -53,6 +53,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def clustered(df: DataFrame, column: str | None, partitions: int | None = None) -> DataFrame:
+    """Rows grouped into partitions by ``column`` and sorted by it within each partition.
+
+    The ``rebalance`` hint hash-partitions by the column like ``repartition``,
+    but lets the adaptive planner split a partition that one hot value makes
+    too large (a trunk route holds a tenth of the departures) and merge small
+    ones, so no task and no file takes a whole hot value. ``partitions`` sets
+    the initial number of partitions.
+    """
+    if column is None:
+        return df
+    args = (partitions, column) if partitions else (column,)
+    return df.hint("rebalance", *args).sortWithinPartitions(column)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the work root."""
     return f"{work_root(spark)}/transitlake/{job}-{uuid.uuid4().hex[:12]}"
@@ -109,8 +124,7 @@ class TableStore:
         versions = self.versions(table)
         n = versions[-1] + 1 if versions else 1
         path = f"{self.root}/{table}/v={n}"
-        out = df.repartition(cluster_by).sortWithinPartitions(cluster_by) if cluster_by else df
-        out.write.mode("errorifexists").parquet(path)
+        clustered(df, cluster_by).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def append(self, table: str, df: DataFrame) -> None:

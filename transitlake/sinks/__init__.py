@@ -1,8 +1,9 @@
 """Writing stored tables: clustered Parquet, snapshots, compaction and relational databases.
 
-* ``write_keyed_table`` stores rows hash-clustered by the table's distribution
-  column and sorted by it within each file, so later joins and lookups on that
-  column read few files and skip row groups by their min/max statistics.
+* ``write_keyed_table`` stores rows clustered by the table's distribution
+  column (a hot value split over several files) and sorted by it within each
+  file, so later joins and lookups on that column read few files and skip row
+  groups by their min/max statistics.
 * ``export_snapshot`` writes one zstd-compressed copy of several tables to any
   Hadoop file system and replaces the previous copy as a whole.
 * ``compact_table`` rewrites a table into fewer, larger files clustered by its
@@ -17,21 +18,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.plans.store import list_dir, path_exists
+from transitlake.plans.store import clustered, list_dir, path_exists
 
 #: Rows per database batch and the most connections writing at once.
 JDBC_BATCH_ROWS = 2000
 JDBC_MAX_CONNECTIONS = 10
 
 
-def clustered(df: DataFrame, column: str | None, partitions: int | None = None) -> DataFrame:
-    """Rows hash-partitioned by ``column`` and sorted by it within each partition."""
-    if column is None:
-        return df
-    out = df.repartition(partitions, column) if partitions else df.repartition(column)
-    return out.sortWithinPartitions(column)
-
-
 def write_keyed_table(df: DataFrame, path: str, distribution: str | None, mode: str = "errorifexists") -> DataFrame:
     """Store ``df`` at ``path`` clustered by its distribution column; return it read back."""
     clustered(df, distribution).write.mode(mode).parquet(path)
@@ -73,10 +66,12 @@ def read_snapshot_counts(spark: SparkSession, target: str) -> DataFrame:
 
 def compact_table(df: DataFrame, path: str, distribution: str | None, target_rows_per_file: int = 2_000_000) -> DataFrame:
     """Rewrite ``df`` at ``path`` into files of about ``target_rows_per_file`` rows, clustered
-    by its distribution column; return it read back."""
+    by its distribution column; return it read back. No file exceeds the target, even
+    where one hot value fills a whole partition."""
     rows = df.count()
     files = max(1, -(-rows // target_rows_per_file))
-    clustered(df, distribution, files).write.mode("errorifexists").parquet(path)
+    out = clustered(df, distribution, files).write.option("maxRecordsPerFile", target_rows_per_file)
+    out.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
