@@ -24,6 +24,61 @@ from transitlake.plans import records as P
 from transitlake.sources.catalog import route_members
 from transitlake.sources.tables import decode_lines, export_lines, read_table
 
+# Reference SQL of the line-level steps. Lines are ISO-8859-1 bytes, so a
+# character is one byte: the hex form of a line is read two digits at a time.
+# Whitespace is space, tab, CR, LF, VT, FF and no-break space (hex 20 09 0D 0A 0B 0C A0).
+_KEPT_LINES_SQL = """
+kept AS (
+  SELECT archive, member, ord,
+         CASE WHEN right(hex(line), 2) = '0D' THEN left(hex(line), length(hex(line)) - 2)
+              ELSE hex(line) END AS h
+  FROM export_lines
+  WHERE NOT regexp_full_match(hex(line), '(20|09|0D|0A|0B|0C|A0)*')
+)"""
+
+DROP_BLANK_LINES_SQL = f"""
+WITH {_KEPT_LINES_SQL}
+SELECT archive, member, ord,
+       array_to_string(list_transform(range(0, length(h) // 2),
+           lambda i: chr(('0x' || substr(h, 2 * i + 1, 2))::INTEGER)), '') AS text
+FROM kept
+"""
+
+RUNNING_RECORD_WIDTH_SQL = f"""
+WITH {_KEPT_LINES_SQL}
+SELECT archive, member, ord,
+       CAST(length(h) // 2 AS INTEGER) AS length,
+       CAST(max(length(h) // 2) OVER (PARTITION BY archive, member ORDER BY ord
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS width
+FROM kept
+"""
+
+# The member catalog: file name (without .dat) and the table it feeds.
+ROUTE_ARCHIVE_MEMBERS_SQL = """
+WITH catalog(name, table_name) AS (VALUES
+  ('pysakki', 'stop'), ('terminaali', 'terminal'), ('pysakkialue', 'stop_area'),
+  ('linjannimet2', 'line'), ('linja3', 'route'), ('reitti', 'route_segment'),
+  ('aikat', 'departure'), ('linteks', 'note'), ('reittimuoto', 'geometry'),
+  ('kalusto', 'equipment'), ('epvkal', 'exception_days_calendar'),
+  ('eritpv', 'exception_days'), ('kpvkal', 'replacement_days_calendar')
+),
+members AS (
+  SELECT archive, member, count(*) AS lines FROM export_lines GROUP BY archive, member
+)
+SELECT m.archive, m.member, c.table_name,
+       CASE WHEN m.member = c.name || '.dat' THEN 'data' ELSE 'tombstone' END AS kind,
+       m.lines
+FROM members m
+JOIN catalog c ON m.member = c.name || '.dat' OR m.member = c.name || '_removed.dat'
+"""
+
+RECORDS_SQL = {
+    "drop_blank_lines": DROP_BLANK_LINES_SQL,
+    "running_record_width": RUNNING_RECORD_WIDTH_SQL,
+    "route_archive_members": ROUTE_ARCHIVE_MEMBERS_SQL,
+}
+
+
 def is_good() -> Column:
     """Records that came out whole or were rejoined."""
     return F.col("status").isin(*R.GOOD_STATUSES)
