@@ -72,10 +72,16 @@ FROM members m
 JOIN catalog c ON m.member = c.name || '.dat' OR m.member = c.name || '_removed.dat'
 """
 
+# Stored routes that start no later than four days after {date}; a null start drops the row.
+FILTER_FUTURE_ROWS_SQL = """
+SELECT * FROM routes WHERE date_begin <= DATE '{date}' + INTERVAL 4 DAY
+"""
+
 RECORDS_SQL = {
     "drop_blank_lines": DROP_BLANK_LINES_SQL,
     "running_record_width": RUNNING_RECORD_WIDTH_SQL,
     "route_archive_members": ROUTE_ARCHIVE_MEMBERS_SQL,
+    "filter_future_rows": FILTER_FUTURE_ROWS_SQL.format(date=NETWORK_DATE.isoformat()),
 }
 
 
