@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import language, mixing, shards, simhash, toxicity
+from transitlake.llm import decontaminate, language, mixing, neighbours, shards, simhash, substrings, toxicity, warc
 
 
 def fold(parts: int):
@@ -55,3 +57,36 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     groups = simhash.near_duplicate_groups(documents, shingle=3, distance=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least four fifths of a benchmark item, in passages of five words or more."""
+    documents, benchmark = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
+    return decontaminate.find_leaks(documents, benchmark)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth vector, searched among all."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document after removing passages of 50 words that an earlier document has."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    cleaned = substrings.remove_repeats(documents, window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives in the shared folder and list its capture as read back.
+
+    The pages carry no capture time; their ids rise in crawl order, so each
+    counts as taken that many seconds after the start of the epoch.
+    """
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    archives = f"{spark.conf.get('spark.checkpoint.dir')}/archives-{uuid.uuid4()}"
+    captures = pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds("page_id").alias("captured"), F.col("html").alias("payload"))
+    warc.write_archives(captures, archives)
+    found = warc.read_index(spark, archives)
+    return found.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
