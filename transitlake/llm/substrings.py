@@ -56,7 +56,7 @@ def anchor_rows(documents: DataFrame, window: int) -> DataFrame:
                 names = batch.column("doc_id").take(pa.array(rows + first))
                 yield pa.RecordBatch.from_arrays([pa.array(prefixes, pa.int64()), names, pa.array(anchors - firsts[rows], pa.int64())], ["prefix", "doc_id", "position"])
 
-    return documents.mapInArrow(find, "prefix long, doc_id long, position long").distinct()
+    return documents.mapInArrow(find, "prefix long, doc_id long, position long")
 
 
 def suffix_rows(documents: DataFrame, window: int) -> DataFrame:
@@ -173,7 +173,8 @@ def repeated_windows(documents: DataFrame, window: int = 50) -> DataFrame:
     documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     anchors = anchor_rows(documents, window)
     shared = anchors.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
-    shared = shared.select("prefix", F.ceil(F.col("n") / SUBTREE).cast("long").alias("subtrees"))
+    # a table of its own, so that Spark can split the anchors of a frequent prefix in the join
+    shared = shared.select("prefix", F.ceil(F.col("n") / SUBTREE).cast("long").alias("subtrees")).checkpoint()
     places = anchors.join(shared, "prefix").groupBy("doc_id").agg(F.collect_list(F.struct("position", "subtrees")).alias("shared"))
     runs = repeated_runs(suffix_rows(documents.join(places, "doc_id"), window), window).checkpoint()
     opened = runs.where("node IS NOT NULL")
