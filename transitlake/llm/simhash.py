@@ -99,8 +99,11 @@ def match_chances(share: np.ndarray, most: int) -> np.ndarray:
     return np.cumsum(exactly)
 
 
-def plan_search(rows: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
-    """Bit groups and the distance to search in each: the cheapest plan that misses no pair.
+def plan_search(rows: int, both: np.ndarray, distance: int, parts: int = 2) -> list[tuple[list[int], int]]:
+    """Bit groups and the distance to search in each: the cheapest shares that miss no pair.
+
+    Two groups have keys of 32 bits, selective enough for billions of
+    fingerprints; more groups look up fewer keys but find many more chance candidates.
 
     If two fingerprints differ in at most ``distance`` bits, then for group
     distances that add up to ``distance`` - groups + 1, some group differs in no
@@ -110,25 +113,17 @@ def plan_search(rows: int, both: np.ndarray, distance: int) -> list[tuple[list[i
     -1 and is not searched.
     """
     share = np.diag(both) / max(rows, 1)
-    best = (math.inf, [])
-    for parts in range(1, min(distance + 1, 6) + 1):
-        groups = group_bits(rows, both, parts)
-        costs = []
-        for group in groups:
-            chances = match_chances(share[group], distance)
-            keys = np.cumsum([math.comb(len(group), k) for k in range(distance + 1)])
-            costs.append([0.0, *(rows * keys / 2 + rows * (rows - 1) / 2 * chances * 2)])
-        plans = {0: (0.0, [])}  # by the sum of (distance + 1) over the groups so far
-        for cost in costs:
-            plans = {
-                total: min(((plans[total - k][0] + cost[k], [*plans[total - k][1], k - 1]) for k in range(distance + 2) if total - k in plans), key=lambda p: p[0])
-                for total in range(distance + 2)
-                if any(total - k in plans for k in range(distance + 2))
-            }
-        cost, radii = plans[distance + 1]
-        if cost < best[0]:
-            best = (cost, [(g, r) for g, r in zip(groups, radii, strict=True) if r >= 0])
-    return best[1]
+    groups = group_bits(rows, both, parts)
+    plans = {0: (0.0, [])}  # by the sum of (distance + 1) over the groups so far
+    for group in groups:
+        chances = match_chances(share[group], distance)
+        keys = np.cumsum([math.comb(len(group), k) for k in range(distance + 1)])
+        cost = [0.0, *(rows * keys / 2 + rows * (rows - 1) * chances)]
+        plans = {
+            total: min((plans[total - k][0] + cost[k], [*plans[total - k][1], k - 1]) for k in range(distance + 2) if total - k in plans)
+            for total in range(distance + 2)
+        }
+    return [(group, radius) for group, radius in zip(groups, plans[distance + 1][1], strict=True) if radius >= 0]
 
 
 def signed(mask: int) -> int:
