@@ -41,7 +41,7 @@ class VantageTree:
         return len(self.nodes) - 1
 
     def search(self, queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Distances and ids of the ``k`` nearest rows to each query, its own id left out; infinity where there are fewer.
+        """Distances and ids of the ``k`` nearest rows to each query, its own id left out; infinity where there are fewer. ``ids`` rise.
 
         All queries walk the tree together. Those nearer to the inner half see
         that half first, the others the outer half.
@@ -68,22 +68,28 @@ class VantageTree:
                 for half in (0, 1) if inner_first else (1, 0):
                     least = np.maximum(bounds[2 * half] - reach, reach - bounds[2 * half + 1])
                     # a hair of slack keeps rounding from skipping a tie
-                    kept = least * (1 - 1e-9) <= factor * best[group, -1]
+                    kept = least - 1e-5 <= factor * best[group, -1]
                     if kept.any():
                         visit(below[half], group[kept])
 
         if len(queries) and len(ids):
             visit(self.root, np.arange(len(queries)))
+        place = np.searchsorted(ids, found)
+        for column in range(k):
+            real = np.flatnonzero(np.isfinite(best[:, column]))
+            best[real, column] = np.sqrt(np.square(queries[real] - self.points[place[real, column]]).sum(1))
         return best, found
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distance of every row of ``a`` to every row of ``b`` in double precision, from the differences themselves."""
-    out = np.empty((len(a), len(b)))
-    step = max(1, (1 << 20) // max(1, len(b) * a.shape[1]))
-    for k in range(0, len(a), step):
-        out[k : k + step] = np.sqrt(np.square(a[k : k + step, None] - b[None]).sum(2))
-    return out
+    """Euclidean distance of every row of ``a`` to every row of ``b``.
+
+    From one matrix product, rounded so that equal rows get equal distances.
+    Good for the search; the scores of the rows found are taken from the
+    differences themselves.
+    """
+    squares = np.square(a).sum(1)[:, None] + np.square(b).sum(1) - 2 * (a @ b.T)
+    return np.sqrt(np.maximum(np.round(squares, 11), 0))
 
 
 def usable(vector: str) -> Column:

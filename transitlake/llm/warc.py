@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -21,9 +22,8 @@ INDEX = (
 )
 
 
-def sha1_base32(payload: Column) -> Column:
-    """SHA-1 in upper-case base 32: each 5 hexadecimal digits are 4 digits there."""
-    digits = F.sha1(payload)
+def hex_to_base32(digits: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base 32: each 5 digits are 4 digits there."""
 
     def four(nth: Column) -> Column:
         value = F.conv(F.substring(digits, nth * 5 + 1, F.lit(5)), 16, 10).cast("int")
@@ -33,7 +33,7 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 32 << 20) -> None:
-    """Write one WARC record for each page into archives of about ``archive_bytes`` under ``folder``.
+    """Write one WARC record for each page into gzipped archives of about ``archive_bytes`` (unpacked) under ``folder``.
 
     ``pages`` has ``record_id``, ``url``, ``captured`` and ``payload`` (text or
     bytes; null counts as empty). Of equal payloads only that with the smallest
@@ -43,7 +43,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 32 << 20)
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit("").cast("binary"))
     pages = pages.select(F.col("record_id").cast("long").alias("record_id"), "url", "captured", payload.alias("payload"))
-    pages = pages.withColumn("digest", sha1_base32(F.col("payload")))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     total = pages.agg(F.coalesce(F.sum(F.length("payload") + 500), F.lit(0))).first()[0]
     archives = max(1, -(-total // archive_bytes))
     ids = pages.select("record_id", "digest")
@@ -64,7 +64,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 32 << 20)
         line("WARC-Record-ID", uri("record_id")),
         line("WARC-Target-URI", clean_url),
         line("WARC-Date", F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), hex_to_base32(F.col("digest")))),
         F.when(is_first, "").otherwise(
             F.concat(
                 line("WARC-Refers-To", uri("first_id")),
@@ -77,7 +77,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 32 << 20)
     )
     body = F.when(is_first, F.col("payload")).otherwise(F.lit("").cast("binary"))
     record = F.concat(F.encode(head, "UTF-8"), F.encode(http, "UTF-8"), body)
-    placed.select(record.cast("string").alias("value")).write.option("lineSep", BREAK * 2).text(folder)
+    placed.select(record.cast("string").alias("value")).write.option("lineSep", BREAK * 2).option("compression", "gzip").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -92,7 +92,7 @@ def url_key(url: str) -> str:
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """Index entries of the records of one archive. Lengths and digests of responses are taken from the payloads themselves."""
+    """Index entries of the records of one unpacked archive. Lengths and digests of responses are taken from the payloads themselves."""
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
@@ -166,7 +166,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                rows = [{**entry, "archive": path.as_py().rsplit("/", 1)[-1]} for entry in parse_archive(content.as_py())]
+                rows = [{**entry, "archive": path.as_py().rsplit("/", 1)[-1]} for entry in parse_archive(gzip.decompress(content.as_py()))]
                 if rows:
                     columns = {f.name: [r[f.name] for r in rows] for f in schema.fields}
                     kinds = {"bigint": pa.int64(), "string": pa.string()}
