@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import decontaminate, language, mixing, neighbours, shards, simhash, substrings, toxicity, warc
+from transitlake.plans.store import work_root
 
 
 def fold(parts: int):
@@ -85,7 +86,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     counts as taken that many seconds after the start of the epoch.
     """
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    archives = f"{spark.conf.get('spark.checkpoint.dir')}/archives-{uuid.uuid4()}"
+    archives = f"{work_root(spark)}/archives-{uuid.uuid4()}"
     captures = pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds("page_id").alias("captured"), F.col("html").alias("payload"))
     warc.write_archives(captures, archives)
     found = warc.read_index(spark, archives)
