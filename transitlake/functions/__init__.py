@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: Characters trimmed from both ends of a field and counted as blank:
 #: space, tab, LF, VT, FF, CR and no-break space.
 WHITESPACE = " \t\n\u000b\f\r "
-BLANK_PATTERN = "^[ \\t\\n\\x0B\\f\\r\\u00A0]*$"
+BLANK_PATTERN = "^[ \\t\\n\\x0B\\f\\r\\u00A0]*\\z"
 
 #: Leading integer: optional sign, then digits ('12ab' reads 12, '1.9' reads 1).
 INT_PREFIX = "^[+-]?[0-9]+"

@@ -103,15 +103,17 @@ def apply_table(
     Returns the counts row when ``report`` is set.
     """
     if layout is L.EQUIPMENT:
-        if not load:
-            return None
+        carried = lines.where((F.col("member") == layout.data_member) & F.col("archive").isin(list(archives)))
+        if not load or carried.isEmpty():  # removal files do not apply to a table that is replaced as a whole
+            return (layout.table, 0, 0, 0, 0, current_table(store, layout).count()) if report else None
+        rejects = D.rejected(typed_members(lines, layout, archives, records)).select("archive", "member", "first_ord", "reasons")
+        store.append("_quarantine", rejects.withColumn("table_name", F.lit(layout.table)))
         table = replace_whole_table(store.spark, lines, layout, archives, now, records)
         out = write_table(store, layout, table)
         if not report:
             return None
         loaded = out.count()
-        rejected = D.rejected(typed_members(lines, layout, archives, records)).count()
-        return (layout.table, loaded, 0, rejected, 0, loaded)
+        return (layout.table, loaded, 0, rejects.count(), 0, loaded)
     changes = table_changes(lines, layout, archives, as_of, records=records)
     before = strip_store(current_table(store, layout), layout)
     loads = changes.loads if load else None
@@ -177,12 +179,11 @@ def apply_archives(
     try:
         members = [m for lay in selected for m in (lay.data_member, lay.removed_member)]
         records = member_records(lines, members, readable)
-        for layout in selected:
-            if layout is L.EQUIPMENT and layout.data_member not in present:
-                continue
-            counts = apply_table(store, lines, layout, readable, as_of, now, remove, load, records, report)
-            if counts is not None:
-                rows.append(counts)
+        with store.together():
+            for layout in selected:
+                counts = apply_table(store, lines, layout, readable, as_of, now, remove, load, records, report)
+                if counts is not None:
+                    rows.append(counts)
     except Exception:
         for name in readable:
             ledger.record(feed, name, "failed", now, int(time.monotonic() - started))

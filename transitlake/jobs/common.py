@@ -36,7 +36,9 @@ def default_clock(archives: Sequence[str], as_of=None, now=None):
     applied, ``now`` to midnight UTC at the start of that day."""
     if as_of is None:
         dates = [d for d in (archive_date(a) for a in archives) if d is not None]
-        as_of = max(dates) if dates else dt.date(1970, 1, 1)
+        if not dates:
+            raise ValueError(f"no archive name holds a date, so as_of must be given: {list(archives)[:5]}")
+        as_of = max(dates)
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     if now is None:

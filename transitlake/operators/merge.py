@@ -30,17 +30,22 @@ from pyspark.sql import functions as F
 REMOVE, LOAD = 0, 1
 
 
-def change_events(loads: DataFrame | None, tombstones: DataFrame | None, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Union of load and removal events: keys, archive, phase and the loaded row."""
-    row_type = None
+def change_events(
+    loads: DataFrame | None, tombstones: DataFrame | None, keys: Sequence[str], cols: Sequence[str], store: DataFrame
+) -> DataFrame:
+    """Union of load and removal events: keys, archive, phase and the loaded row.
+
+    Without loads the (null) row has the type of the stored columns.
+    """
+    row_type = store.select(*cols).schema
     parts = []
     if loads is not None:
         ev = loads.select(*keys, "archive", F.lit(LOAD).alias("phase"), F.struct(*cols).alias("row"))
         row_type = ev.schema["row"].dataType
         parts.append(ev)
     if tombstones is not None:
-        null_row = F.lit(None).cast(row_type) if row_type is not None else F.lit(None)
-        parts.append(tombstones.select(*keys, "archive", F.lit(REMOVE).alias("phase"), null_row.alias("row")))
+        null_row = F.lit(None).cast(row_type).alias("row")
+        parts.append(tombstones.select(*keys, "archive", F.lit(REMOVE).alias("phase"), null_row))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -111,7 +116,7 @@ def apply_folded(
 
 def upsert_by_key(store: DataFrame, changes: DataFrame, keys: Sequence[str], cols: Sequence[str], now) -> DataFrame:
     """Insert new keys and overwrite every supplied column of known keys, nulls included."""
-    events = change_events(changes, None, keys, cols)
+    events = change_events(changes, None, keys, cols, store)
     return apply_folded(store, fold_changes(events, keys), keys, cols, now)
 
 
@@ -137,7 +142,7 @@ def apply_changes(
     """Apply removals and loads of any number of archives, in (archive, phase) order."""
     if loads is None and tombstones is None:
         return store
-    events = change_events(loads, tombstones, keys, cols)
+    events = change_events(loads, tombstones, keys, cols, store)
     return apply_folded(store, fold_changes(events, keys), keys, cols, now, observation=observation)
 
 

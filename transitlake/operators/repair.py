@@ -165,21 +165,27 @@ POINT_INDEX_POSITION = 33
 POINT_INDEX_LENGTH = 4
 
 
-def renumber_points(records: DataFrame, block_ords: int = BLOCK_ORDS) -> DataFrame:
-    """Overwrite each geometry record's stored index with its position in its run.
+def number_points(records: DataFrame, block_ords: int = BLOCK_ORDS) -> DataFrame:
+    """Add ``point_index``, each geometry record's position in its run.
 
     A run is a maximal sequence of consecutive records of a file whose first 24
-    characters are equal. Adds ``point_index`` (keeps its full value) and
-    rewrites ``text`` with the index left-padded with zeros to four characters.
+    characters are equal.
     """
     x = records.withColumn("_prefix", F.substring("text", 1, POINT_PREFIX_LENGTH))
     x = label_runs(x, ["_prefix"], FILE, "first_ord", block_ords)
-    digits = F.col("run_position").cast("string")
+    return x.withColumnRenamed("run_position", "point_index").drop("_prefix", "run_id")
+
+
+def renumber_points(records: DataFrame, block_ords: int = BLOCK_ORDS) -> DataFrame:
+    """Overwrite each geometry record's stored index with its position in its run.
+
+    Adds ``point_index`` and rewrites ``text`` with it, left-padded with zeros
+    to four characters. From point 10,000 on the index is longer than its field,
+    so the text no longer decodes; decode the original and use ``point_index``.
+    """
+    x = number_points(records, block_ords)
+    digits = F.col("point_index").cast("string")
     padded = F.when(F.length(digits) >= POINT_INDEX_LENGTH, digits).otherwise(
         F.lpad(digits, POINT_INDEX_LENGTH, "0")
     )
-    return (
-        x.withColumn("text", F.overlay("text", padded, POINT_INDEX_POSITION, POINT_INDEX_LENGTH))
-        .withColumnRenamed("run_position", "point_index")
-        .drop("_prefix", "run_id")
-    )
+    return x.withColumn("text", F.overlay("text", padded, POINT_INDEX_POSITION, POINT_INDEX_LENGTH))

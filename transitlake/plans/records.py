@@ -81,13 +81,17 @@ def held_back(records: DataFrame, layout: Layout, as_of, days: int = 4) -> DataF
 
 
 def geometry_point_text(records: DataFrame) -> DataFrame:
-    """Geometry data records with whole or stitched status, renumbered by file order,
-    decoded to text fields and labelled with runs of equal route version keys."""
+    """Geometry data records with whole or stitched status, numbered by file order,
+    decoded to text fields and labelled with runs of equal route version keys.
+
+    The number replaces the stored index after decoding, so it may have any length.
+    """
     data = R.good_records(records.filter(F.col("member") == GEOMETRY.data_member))
-    renumbered = materialize(R.renumber_points(data))
+    numbered = materialize(R.number_points(data))
     decoded = D.decode_fixed_width(
-        renumbered, GEOMETRY, ["archive", "member", "first_ord", "lines", "status", "point_index"]
+        numbered, GEOMETRY, ["archive", "member", "first_ord", "lines", "status", "point_index"]
     )
+    decoded = decoded.withColumn("index", F.col("point_index").cast("string"))
     return R.label_runs(decoded, GEOMETRY.key, ("archive", "member"), "first_ord")
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +101,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.base_dir = base_dir
         self.base_tables = set(base_tables)
+        self.staged: dict[str, str] | None = None
 
     def versions(self, table: str) -> list[int]:
         out = []
@@ -112,6 +115,8 @@ class TableStore:
         return bool(self.versions(table)) or table in self.base_tables
 
     def read(self, table: str) -> DataFrame | None:
+        if self.staged and table in self.staged:
+            return self.spark.read.parquet(self.staged[table])
         versions = self.versions(table)
         if versions:
             return self.spark.read.parquet(f"{self.root}/{table}/v={versions[-1]}")
@@ -121,12 +126,36 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Write ``df`` as the next version, clustered by ``cluster_by``; return it read back."""
-        versions = self.versions(table)
-        n = versions[-1] + 1 if versions else 1
-        path = f"{self.root}/{table}/v={n}"
+        staged = self.staged is not None
+        path = f"{self.root}/{table}/staged-{uuid.uuid4().hex}" if staged else self.next_version(table)
         clustered(df, cluster_by).write.mode("errorifexists").parquet(path)
+        if staged:
+            self.staged[table] = path
         return self.spark.read.parquet(path)
 
+    def next_version(self, table: str) -> str:
+        """Folder of the next version. A number is never used again, not even that of a broken write."""
+        numbers = [int(m.group(1)) for m in map(_VERSION.match, list_dir(self.spark, f"{self.root}/{table}")) if m]
+        return f"{self.root}/{table}/v={max(numbers, default=0) + 1}"
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish the tables written inside only after all of them are complete.
+
+        Until then they are visible through this store alone. If anything
+        fails, every table keeps its old version.
+        """
+        self.staged = {}
+        try:
+            yield
+            for table, path in self.staged.items():
+                fs, source = _fs(self.spark, path)
+                target = _fs(self.spark, self.next_version(table))[1]
+                if not fs.rename(source, target):
+                    raise OSError(f"could not publish {path} as {target}")
+        finally:
+            self.staged = None
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (the ledger, the quarantine)."""
         df.write.mode("append").parquet(f"{self.root}/{table}")

@@ -2,8 +2,10 @@
 
 * ``ingest_archives`` applies export archives as their lines land in a
   folder: a file stream read with ``availableNow`` (so a run drains what has
-  arrived and stops), one micro-batch per file, and ``foreachBatch`` applying
-  each archive in name order. The stream checkpoint keeps progress across
+  arrived and stops) and ``foreachBatch`` applying each archive in name order.
+  A batch takes every file that has arrived, never a number of files, so it
+  can't cut an archive in two. Land the files of an archive together, by
+  renaming a finished folder into place. The stream checkpoint keeps progress across
   restarts, and the ledger recorded in the store skips archives already
   applied (or older than the last one applied), so a replay changes nothing.
 * ``maintain_ledger`` keeps the import ledger current while events arrive: a
@@ -47,12 +49,10 @@ def ingest_archives(
     landing: str,
     checkpoint: str,
     apply_batch,
-    files_per_batch: int = 1000,
 ) -> None:
     """Drain the landing folder of export lines through ``apply_batch(lines, batch_id)``."""
     stream = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
