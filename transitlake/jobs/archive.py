@@ -11,7 +11,7 @@ first, then ``succeeded``, ``failed`` or ``corrupt`` with the run's duration.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,15 +77,23 @@ class Ledger:
     def state(self) -> DataFrame:
         return ledger_state(self.events())
 
-    def record(self, feed: int, filename: str, event: str, ts, duration: int | None) -> None:
-        next_id = self.events().agg(F.max("event_id")).first()[0] or 0
-        row = [(int(next_id) + 1, int(feed), filename, event, ts, duration)]
+    def record(self, feed: int, filenames: Sequence[str], event: str, ts, duration: int | None) -> None:
+        """Append one event for each of the archives."""
+        if not filenames:
+            return
+        last_id = self.events().agg(F.max("event_id")).first()[0] or 0
+        rows = [(int(last_id) + i, int(feed), name, event, ts, duration) for i, name in enumerate(filenames, 1)]
         df = self.spark.createDataFrame(
-            row, "event_id bigint, feed bigint, filename string, event string, ts timestamp, duration int"
+            rows, "event_id bigint, feed bigint, filename string, event string, ts timestamp, duration int"
         )
         self.store.append(LEDGER_EVENTS, df)
 
 
+def archive_counts(rows: DataFrame, name: str) -> DataFrame:
+    """Number of rows of each archive: ``archive``, ``what`` (the given name), ``rows``."""
+    return rows.groupBy("archive").agg(F.count(F.lit(1)).alias("rows")).withColumn("what", F.lit(name))
+
+
 def apply_table(
     store: TableStore,
     lines: DataFrame,
@@ -97,17 +105,22 @@ def apply_table(
     load: bool = True,
     records: DataFrame | None = None,
     report: bool = True,
+    tally: list[DataFrame] | None = None,
 ) -> tuple | None:
     """Apply the archives' members of one layout (in name order) and write the new table.
 
-    Returns the counts row when ``report`` is set.
+    Returns the counts row when ``report`` is set. ``tally`` receives the counts of every single archive.
     """
     if layout is L.EQUIPMENT:
         carried = lines.where((F.col("member") == layout.data_member) & F.col("archive").isin(list(archives)))
         if not load or carried.isEmpty():  # removal files do not apply to a table that is replaced as a whole
             return (layout.table, 0, 0, 0, 0, current_table(store, layout).count()) if report else None
-        rejects = D.rejected(typed_members(lines, layout, archives, records)).select("archive", "member", "first_ord", "reasons")
+        typed = typed_members(lines, layout, archives, records)
+        rejects = D.rejected(typed).select("archive", "member", "first_ord", "reasons")
         store.append("_quarantine", rejects.withColumn("table_name", F.lit(layout.table)))
+        if tally is not None:
+            good = D.good(typed.where(F.col("member") == layout.data_member))
+            tally += [archive_counts(D.dedupe_by_key(good, layout.key), "rows_loaded"), archive_counts(rejects, "rows_rejected")]
         table = replace_whole_table(store.spark, lines, layout, archives, now, records)
         out = write_table(store, layout, table)
         if not report:
@@ -124,6 +137,11 @@ def apply_table(
     observation = Observation(f"apply_{layout.table}") if report else None
     merged = finish_table(M.apply_changes(before, loads, tombs, keys, cols, now, observation), layout)
     store.append("_quarantine", changes.rejects.withColumn("table_name", F.lit(layout.table)))
+    if tally is not None:
+        history = M.change_history(before, loads, tombs, keys)
+        tally += [archive_counts(history.where("deleted"), "rows_deleted"), archive_counts(changes.rejects, "rows_rejected")]
+        if loads is not None:
+            tally.append(archive_counts(loads, "rows_loaded"))
     out = write_table(store, layout, merged)
     if not report:
         return None
@@ -146,11 +164,14 @@ def apply_archives(
     feed: int = 0,
     lines: DataFrame | None = None,
     report: bool = False,
+    tally: list[DataFrame] | None = None,
+    damaged: Collection[str] | None = None,
 ) -> tuple[dict[str, str], list[tuple]]:
     """Apply archives in name order to every selected table and record each run in the ledger.
 
-    All archives are folded per key in one pass per table. An archive without
-    any member is recorded corrupt and changes nothing. Returns the outcome
+    All archives are folded per key in one pass per table. A ``damaged``
+    archive is recorded corrupt and changes nothing; where the damaged ones are
+    not named, that is any archive without lines. Returns the outcome
     per archive and, with ``report``, the counts per table.
     """
     ledger = Ledger(spark, inputs, store)
@@ -159,17 +180,14 @@ def apply_archives(
     archives = sorted(archives)
     lines = lines.filter(F.col("archive").isin(archives))
     found = {r[0]: r[1] for r in lines.groupBy("archive").agg(F.collect_set("member")).collect()}
-    outcomes = {}
-    for name in archives:
-        ledger.record(feed, name, "started", now, None)
-    readable = [a for a in archives if found.get(a)]
-    for name in archives:
-        if name not in found:
-            ledger.record(feed, name, "corrupt", now, int(time.monotonic() - started))
-            outcomes[name] = "corrupt"
+    ledger.record(feed, archives, "started", now, None)
+    corrupt = [a for a in archives if (a not in found if damaged is None else a in damaged)]
+    readable = [a for a in archives if a not in corrupt]
+    ledger.record(feed, corrupt, "corrupt", now, int(time.monotonic() - started))
+    outcomes = dict.fromkeys(corrupt, "corrupt")
     if not readable:
         return outcomes, []
-    present = set().union(*[found[a] for a in readable])
+    present = set().union(*[found.get(a, ()) for a in readable])
     selected = [
         lay
         for lay in L.LAYOUTS
@@ -181,17 +199,14 @@ def apply_archives(
         records = member_records(lines, members, readable)
         with store.together():
             for layout in selected:
-                counts = apply_table(store, lines, layout, readable, as_of, now, remove, load, records, report)
+                counts = apply_table(store, lines, layout, readable, as_of, now, remove, load, records, report, tally)
                 if counts is not None:
                     rows.append(counts)
     except Exception:
-        for name in readable:
-            ledger.record(feed, name, "failed", now, int(time.monotonic() - started))
+        ledger.record(feed, readable, "failed", now, int(time.monotonic() - started))
         raise
-    for name in readable:
-        ledger.record(feed, name, "succeeded", now, int(time.monotonic() - started))
-        outcomes[name] = "succeeded"
-    return outcomes, rows
+    ledger.record(feed, readable, "succeeded", now, int(time.monotonic() - started))
+    return outcomes | dict.fromkeys(readable, "succeeded"), rows
 
 
 def apply_archive(
@@ -390,6 +405,14 @@ def latest_applied(spark: SparkSession, ledger_events: DataFrame, feed: int) ->
     return row["filename"] if row is not None else None
 
 
+def not_yet_applied(spark: SparkSession, ledger_events: DataFrame, feed: int, names: Collection[str]) -> list[str]:
+    """The archives newer than the feed's last applied one, without any that the ledger records as applied."""
+    latest = latest_applied(spark, ledger_events, feed)
+    applied = ledger_state(ledger_events).where(F.col("success") & (F.col("feed") == feed) & F.col("filename").isin(list(names)))
+    done = {r[0] for r in applied.select("filename").collect()}
+    return sorted(n for n in names if n not in done and (latest is None or n > latest))
+
+
 def apply_arriving_archives(
     spark: SparkSession, inputs: Inputs, store: TableStore, feed: int, as_of, now
 ):
@@ -401,9 +424,8 @@ def apply_arriving_archives(
     """
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        names = sorted(r[0] for r in lines.select("archive").distinct().collect())
-        latest = latest_applied(spark, Ledger(spark, inputs, store).events(), feed)
-        pending = [n for n in names if latest is None or n > latest]
+        names = [r[0] for r in lines.select("archive").distinct().collect()]
+        pending = not_yet_applied(spark, Ledger(spark, inputs, store).events(), feed, names)
         if pending:
             apply_archives(spark, inputs, store, pending, as_of, now, feed=feed, lines=lines)
 
