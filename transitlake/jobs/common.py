@@ -7,7 +7,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitlake.plans.store import TableStore, new_run_folder
 from transitlake.sources.tables import STORED_TABLES, export_lines, read_table
@@ -66,14 +65,7 @@ class Inputs:
             return sorted(archives)
         return archive_names(self.lines())
 
-    def latest_archive(self) -> str:
-        return self.archives()[-1]
-
     def store(self, job: str, root: str | None = None) -> TableStore:
         return TableStore(
             self.spark, root or new_run_folder(self.spark, job), self.folder, STORED_TABLES
         )
-
-
-def lit_ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp")

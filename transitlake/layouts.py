@@ -446,26 +446,10 @@ LAYOUTS: tuple[Layout, ...] = (
 
 BY_TABLE = {layout.table: layout for layout in LAYOUTS}
 
-#: Tables that earlier imports have stored, by layout table name.
-STORED = {layout.table: layout.stored_name for layout in LAYOUTS if layout.stored_name}
-
-
 def layout(table: str) -> Layout:
     return BY_TABLE[table]
 
 
-# The older departure layout: 103 characters wide, it ends at
-# trunk_color_required and has no date_modified or train_number.
-DEPARTURE_V2019 = Layout(
-    "departure",
-    "aikat",
-    tuple(f for f in DEPARTURE.fields if f.name not in ("date_modified", "train_number")),
-    distribution="route_id",
-    stored_name="departures",
-    primary=DEPARTURE_KEY,
-)
-
-
 def stored_schema(lay: Layout) -> T.StructType:
     """Schema of the stored table: typed fields, a point where it applies, date_imported."""
     fields = list(lay.schema().fields)

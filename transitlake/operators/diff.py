@@ -57,8 +57,3 @@ def table_diff(
         F.when(change == F.lit(UPDATED), names).alias("changed_columns"),
     )
     return out.filter(F.col("change").isNotNull())
-
-
-def diff_counts(diff: DataFrame) -> DataFrame:
-    """Rows per kind of change."""
-    return diff.groupBy("change").agg(F.count(F.lit(1)).alias("rows"))
