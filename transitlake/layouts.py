@@ -446,6 +446,7 @@ LAYOUTS: tuple[Layout, ...] = (
 
 BY_TABLE = {layout.table: layout for layout in LAYOUTS}
 
+
 def layout(table: str) -> Layout:
     return BY_TABLE[table]
 
