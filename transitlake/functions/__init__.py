@@ -16,8 +16,8 @@ BLANK_PATTERN = "^[ \\t\\n\\x0B\\f\\r\\u00A0]*\\z"
 
 #: Leading integer: optional sign, then digits ('12ab' reads 12, '1.9' reads 1).
 INT_PREFIX = "^[+-]?[0-9]+"
-#: Leading decimal number with an optional fraction and exponent ('60,1' reads 60).
-DECIMAL_PREFIX = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+#: Leading decimal number with an optional fraction ('60,1' reads 60, '6e1' reads 6).
+DECIMAL_PREFIX = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
 
 #: Transport mode by route type code; any other code, or none, is BUS.
 MODE_BY_TYPE = {
