@@ -416,17 +416,19 @@ def not_yet_applied(spark: SparkSession, ledger_events: DataFrame, feed: int, na
 def apply_arriving_archives(
     spark: SparkSession, inputs: Inputs, store: TableStore, feed: int, as_of, now
 ):
-    """A ``foreachBatch`` function applying newly arrived archives once each, in name order.
+    """A ``foreachBatch`` function applying newly announced archives once each, in name order.
 
-    Archives whose name is not greater than the feed's latest successfully
-    applied archive (by the ledger in the store) are skipped; the rest of the
-    micro-batch is applied in one pass per table.
+    A micro-batch holds rows of ``archive`` and ``path``, the folder with all
+    of the archive's lines. Archives whose name is not greater than the feed's
+    latest successfully applied archive (by the ledger in the store) are
+    skipped; the rest of the micro-batch is applied in one pass per table.
     """
 
-    def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        names = [r[0] for r in lines.select("archive").distinct().collect()]
-        pending = not_yet_applied(spark, Ledger(spark, inputs, store).events(), feed, names)
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        paths = {r["archive"]: r["path"] for r in arrived.collect()}  # one short row for each archive
+        pending = not_yet_applied(spark, Ledger(spark, inputs, store).events(), feed, list(paths))
         if pending:
+            lines = spark.read.parquet(*sorted({paths[name] for name in pending}))
             apply_archives(spark, inputs, store, pending, as_of, now, feed=feed, lines=lines)
 
     return apply_batch

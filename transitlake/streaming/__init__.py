@@ -1,13 +1,13 @@
 """Continuous jobs on Structured Streaming.
 
-* ``ingest_archives`` applies export archives as their lines land in a
-  folder: a file stream read with ``availableNow`` (so a run drains what has
-  arrived and stops) and ``foreachBatch`` applying each archive in name order.
-  A batch takes every file that has arrived, never a number of files, so it
-  can't cut an archive in two. Land the files of an archive together, by
-  renaming a finished folder into place. The stream checkpoint keeps progress across
-  restarts, and the ledger recorded in the store skips archives already
-  applied (or older than the last one applied), so a replay changes nothing.
+* ``ingest_archives`` applies export archives as they are announced: a stream
+  of small JSON files, each row naming an archive and the folder of its lines,
+  read with ``availableNow`` (so a run drains what has arrived and stops) and
+  ``foreachBatch``. An archive is announced once all its files are in place, so
+  it is always applied whole, however many files it has and wherever a
+  micro-batch ends. The stream checkpoint keeps progress across restarts, and
+  the ledger recorded in the store skips archives already applied (or older
+  than the last one applied), so a replay changes nothing.
 * ``maintain_ledger`` keeps the import ledger current while events arrive: a
   streaming aggregation with no watermark (late events are always accepted)
   whose updated rows are merged by key into a new version of the ledger table
@@ -23,14 +23,7 @@ from pyspark.sql import types as T
 from transitlake.operators.ledger import ledger_from_partials, ledger_partials
 from transitlake.plans.store import TableStore
 
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("archive", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("ord", T.LongType()),
-        T.StructField("line", T.BinaryType()),
-    ]
-)
+ARRIVALS_SCHEMA = T.StructType([T.StructField("archive", T.StringType()), T.StructField("path", T.StringType())])
 
 EVENTS_SCHEMA = T.StructType(
     [
@@ -44,20 +37,25 @@ EVENTS_SCHEMA = T.StructType(
 )
 
 
+def announce_archive(spark: SparkSession, arrivals: str, archive: str, path: str) -> None:
+    """Tell the ingest that all line files of an archive are complete in the folder ``path``."""
+    spark.createDataFrame([(archive, path)], ARRIVALS_SCHEMA).coalesce(1).write.mode("append").json(arrivals)
+
+
 def ingest_archives(
     spark: SparkSession,
-    landing: str,
+    arrivals: str,
     checkpoint: str,
     apply_batch,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Drain the landing folder of export lines through ``apply_batch(lines, batch_id)``."""
-    stream = (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+    """Drain the folder of announced archives through ``apply_batch(arrived, batch_id)``."""
+    reader = spark.readStream.schema(ARRIVALS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        reader.json(arrivals)
+        .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
