@@ -5,7 +5,7 @@
   file, so later joins and lookups on that column read few files and skip row
   groups by their min/max statistics.
 * ``export_snapshot`` writes one zstd-compressed copy of several tables to any
-  Hadoop file system and replaces the previous copy as a whole.
+  Hadoop file system; once complete, it takes the place of the previous copy.
 * ``compact_table`` rewrites a table into fewer, larger files clustered by its
   distribution column and refreshes its statistics for the optimizer.
 * ``write_jdbc`` writes a table into a relational database in batches over a
@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,9 @@ from transitlake.plans.store import clustered, list_dir, path_exists
 #: Rows per database batch and the most connections writing at once.
 JDBC_BATCH_ROWS = 2000
 JDBC_MAX_CONNECTIONS = 10
+#: Table in each snapshot that lists its tables; written last.
+CONTENTS = "contents"
+_SNAPSHOT = re.compile(r"snapshot-(\d+)$")
 
 
 def write_keyed_table(df: DataFrame, path: str, distribution: str | None, mode: str = "errorifexists") -> DataFrame:
@@ -34,33 +37,43 @@ def write_keyed_table(df: DataFrame, path: str, distribution: str | None, mode:
 def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write every table, zstd-compressed, as the new snapshot under ``target``.
 
-    The copy is written to a fresh folder ``target/snapshot-<id>`` and then
-    named current in ``target/CURRENT``; a reader follows that name, so it sees
-    either the previous snapshot or the new one whole, never a mix. Returns
+    The copy goes to a new folder ``target/snapshot-<n>``. Its list of tables
+    is written last and makes it the current snapshot, so a reader always finds
+    one whole copy: the previous one or the new one. A failed export leaves the
+    previous one current. Older folders are no longer read; delete those that
+    ``superseded_snapshots`` names once no reader is on them. Returns
     (table_name, rows) read back from the new snapshot.
     """
-    folder = f"{target.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
+    target = target.rstrip("/")
+    numbers = [int(m.group(1)) for m in map(_SNAPSHOT.match, list_dir(spark, target)) if m]
+    folder = f"{target}/snapshot-{max(numbers, default=0) + 1:06}"
     for name, df in tables.items():
         df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/{name}")
-    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("overwrite").text(
-        f"{target.rstrip('/')}/CURRENT"
-    )
+    names = spark.createDataFrame([(name,) for name in sorted(tables)], "table_name string")
+    names.coalesce(1).write.parquet(f"{folder}/{CONTENTS}")
     return read_snapshot_counts(spark, target)
 
 
+def complete_snapshots(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the complete snapshots, the current one last."""
+    target = target.rstrip("/")
+    found = sorted((int(m.group(1)), m.group(0)) for m in map(_SNAPSHOT.match, list_dir(spark, target)) if m)
+    return [f"{target}/{name}" for _, name in found if path_exists(spark, f"{target}/{name}/{CONTENTS}/_SUCCESS")]
+
+
 def current_snapshot(spark: SparkSession, target: str) -> str | None:
-    pointer = f"{target.rstrip('/')}/CURRENT"
-    if not path_exists(spark, pointer):
-        return None
-    row = spark.read.text(pointer).first()
-    return row[0] if row else None
+    return next(reversed(complete_snapshots(spark, target)), None)
+
+
+def superseded_snapshots(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the complete snapshots that a newer one has replaced."""
+    return complete_snapshots(spark, target)[:-1]
 
 
 def read_snapshot_counts(spark: SparkSession, target: str) -> DataFrame:
     folder = current_snapshot(spark, target)
-    rows = []
-    for name in sorted(list_dir(spark, folder)):
-        rows.append((name, spark.read.parquet(f"{folder}/{name}").count()))
+    names = [r[0] for r in spark.read.parquet(f"{folder}/{CONTENTS}").collect()] if folder else []
+    rows = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in sorted(names)]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -110,5 +123,20 @@ def write_jdbc(
     )
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    split_by: tuple[str, int, int] | None = None,
+    connections: int = JDBC_MAX_CONNECTIONS,
+) -> DataFrame:
+    """Read a database table, in parallel where ``split_by`` names a numeric column and its usual range.
+
+    The range only sets where the parts are cut: rows outside it and nulls are read too.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {}))
+    if split_by:
+        column, low, high = split_by
+        reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=connections)
+    return reader.load()
