@@ -1,4 +1,4 @@
-"""The departures import against a plain Python replay of the archives.
+"""The table imports against a plain Python replay of the archives.
 
 The replay reads each member file line by line, rejoins broken records with a
 buffer, slices and types the fields, drops rejects and rows dated too far
@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,6 +45,12 @@ def typed(field, text):
         if value is not None and not -(2**31) <= value < 2**31:
             value = None
         return value, value is None
+    if field.type == L.DECIMAL:
+        m = re.match(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)", text)
+        value = Decimal(m.group(0)).quantize(Decimal("0.000001"), ROUND_HALF_UP) if m else None
+        if value is not None and abs(value) >= 1000:
+            value = None
+        return value, value is None
     if field.type == L.DATE:
         try:
             value = dt.datetime.strptime(text, "%Y%m%d").date() if len(text) == 8 and text.isdigit() else None
@@ -76,8 +83,7 @@ def decode(layout, text, key_only):
     return row, ok
 
 
-def replay_departures(folder):
-    layout = L.DEPARTURE
+def replay_table(folder, layout):
     lines = pq.read_table(f"{folder}/export_lines.parquet").to_pylist()
     files = {}
     for r in lines:
@@ -90,11 +96,13 @@ def replay_departures(folder):
     cutoff = as_of + dt.timedelta(days=4)
 
     store = {}
-    for row in pq.read_table(f"{folder}/departures.parquet").to_pylist():
+    for row in pq.read_table(f"{folder}/{layout.stored_name}.parquet").to_pylist() if layout.stored_name else ():
         store[tuple(row[k] for k in layout.key)] = row
     for archive in archives:
+        if layout is L.EQUIPMENT and (archive, layout.data_member) in files:
+            store = {}  # this table is replaced as a whole
         for first, _, status, text in file_records(files.get((archive, layout.removed_member), {}).items()):
-            if status in ("whole", "stitched"):
+            if layout is not L.EQUIPMENT and status in ("whole", "stitched"):
                 row, ok = decode(layout, text, key_only=True)
                 if ok:
                     store.pop(tuple(row[k] for k in layout.key), None)
@@ -103,7 +111,8 @@ def replay_departures(folder):
             if status not in ("whole", "stitched"):
                 continue
             row, ok = decode(layout, text, key_only=False)
-            if not ok or row["date_begin"] is None or row["date_begin"] > cutoff:
+            dated = layout.future_column
+            if not ok or dated and (row[dated] is None or row[dated] > cutoff):
                 continue
             key = tuple(row[k] for k in layout.key)
             if key in seen:
@@ -112,15 +121,43 @@ def replay_departures(folder):
             stamp = store[key]["date_imported"] if key in store else now
             store[key] = {**row, "date_imported": stamp}
     names = [f.name for f in L.stored_schema(layout).fields]
+    for row in store.values():
+        if layout.has_point:
+            known = row["lon"] is not None and row["lat"] is not None
+            row["point"] = (float(row["lon"]), float(row["lat"])) if known else None
     return [tuple(r.get(n) for n in names) for r in store.values()], names
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_departures_import_equals_replay(spark, request, folder):
-    sf_dir = request.getfixturevalue(folder)
-    expected, names = replay_departures(sf_dir)
-    got = imports.import_departures(spark, sf_dir)
+def check_import(spark, sf_dir, layout, job):
+    expected, names = replay_table(sf_dir, layout)
+    got = job(spark, sf_dir)
     assert got.columns == names
     a = Counter(tuple(norm(v) for v in r) for r in got.collect())
     b = Counter(tuple(norm(v) for v in r) for r in expected)
-    assert list((a - b).elements())[:3] == [] and list((b - a).elements())[:3] == []
+    assert expected and list((a - b).elements())[:3] == [] and list((b - a).elements())[:3] == []
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_departures_import_equals_replay(spark, request, folder):
+    check_import(spark, request.getfixturevalue(folder), L.DEPARTURE, imports.import_departures)
+
+
+@pytest.mark.parametrize(
+    ("layout", "job"),
+    [
+        (L.STOP, imports.import_stops),
+        (L.TERMINAL, imports.import_terminals),
+        (L.STOP_AREA, imports.import_stop_areas),
+        (L.LINE, imports.import_line_names),
+        (L.ROUTE, imports.import_routes),
+        (L.ROUTE_SEGMENT, imports.import_route_segments),
+        (L.NOTE, imports.import_notes),
+        (L.EQUIPMENT, imports.replace_equipment),
+        (L.EXCEPTION_DAYS_CALENDAR, imports.import_exception_days_calendar),
+        (L.EXCEPTION_DAYS, imports.import_exception_days),
+        (L.REPLACEMENT_DAYS_CALENDAR, imports.import_replacement_days_calendar),
+    ],
+    ids=lambda x: getattr(x, "table", ""),
+)
+def test_table_import_equals_replay(spark, small_dir, layout, job):
+    check_import(spark, small_dir, layout, job)
