@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 64
+#: Rows of a leaf, compared with a query in one matrix product; smaller leaves cost more steps than they save distances.
+LEAF = 512
 
 
 class VantageTree:
@@ -54,6 +55,8 @@ class VantageTree:
             if centre is None:
                 reach = distances(queries[active], self.points[below])
                 reach[query_ids[active][:, None] == ids[below][None]] = np.inf
+                closer = reach <= best[active, -1:]  # ties too: the smaller id may win
+                active, reach = active[closer.any(1)], reach[closer.any(1)]
                 every = np.concatenate([best[active], reach], 1)
                 names = np.concatenate([found[active], np.broadcast_to(ids[below], reach.shape)], 1)
                 names = np.where(np.isinf(every), np.iinfo(np.int64).max, names)
