@@ -156,3 +156,16 @@ def test_mix_reaches_targets(spark):
     assert target == pytest.approx(expected)
     assert all(taken[s] == pytest.approx(target[s], rel=0.01) for s in sizes)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_gives_small_sources_their_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 64)  # blocks of about 1,600 words
+    sizes = {"a": 100_000, "b": 200, "c": 1000, "d": 2500}
+    docs = spark.createDataFrame([(k, s, n // 10) for s, n in sizes.items() for k in range(10)], "doc_id long, source string, size long")
+    found = mixing.mix_sources(docs).collect()
+    taken = Counter()
+    for r in found:
+        assert 0 <= r.taken <= 3 * r.size
+        taken[r.source] += r.taken
+    assert dict(taken) == {r.source: round(r.target) for r in found}
+    assert taken["b"] == 600 and taken["c"] == 3000

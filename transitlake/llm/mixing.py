@@ -53,13 +53,35 @@ def block_quotas(targets: DataFrame, block: int, seats: int, shards: int) -> Dat
     return ranked.select("source_id", "seat", ((F.row_number().over(turn) - 1) % shards).alias("shard"))
 
 
+def block_words(targets: DataFrame, block: int, seed: int) -> DataFrame:
+    """Words that the mix takes of each block of each source.
+
+    A source's blocks are drawn in seeded order, again from the first one when
+    all are drawn, until their words are exactly its rounded target. So only the
+    last block drawn can be taken in part, from its start. Returns ``source_id``,
+    ``block``, ``draw`` (from 0), ``blocks`` (the source's), ``length`` and
+    ``words`` (repeats counted).
+    """
+    lines = targets.where("source_size > 0").select(
+        "source_id", "source_size", F.round("target").cast("long").alias("__wanted"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("source_size") - 1) / block))).alias("block")
+    )
+    lines = lines.withColumn("length", F.least(F.lit(block), F.col("source_size") - F.col("block") * block))
+    shuffled = Window.partitionBy("source_id").orderBy(F.xxhash64(F.lit(seed), "source_id", "block"), "block")
+    drawn = F.coalesce(F.sum("length").over(shuffled.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    lines = lines.withColumn("draw", F.row_number().over(shuffled) - 1).withColumn("__drawn", drawn)
+    lines = lines.withColumn("blocks", F.count("*").over(Window.partitionBy("source_id")))
+    rounds = F.floor(F.col("__wanted") / F.col("source_size"))
+    rest = F.greatest(F.lit(0), F.least("length", F.col("__wanted") - rounds * F.col("source_size") - F.col("__drawn")))
+    return lines.select("source_id", "block", "draw", "blocks", "length", (rounds * F.col("length") + rest).alias("words"))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 16, seed: int = 3) -> DataFrame:
     """Decide how many words of each document (``doc_id``, ``source``, ``size``) the mix takes.
 
     The documents of a source lie one after another on a line in seeded order;
-    the line is cut into equal blocks of words and the source's quota of blocks
-    is chosen from them in another seeded order, each block at most REPEATS
-    times. Adds ``source_size``, ``target`` (the source's) and ``taken``
+    the line is cut into equal blocks of words, and blocks are taken in another
+    seeded order until the source has its target to the word, each word at most
+    REPEATS times. Adds ``source_size``, ``target`` (the source's) and ``taken``
     (repeats counted). Documents without words take nothing. The result does
     not depend on how the table is split.
     """
@@ -69,25 +91,19 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     targets = source_targets(sources, weights).withColumn("source_id", source_id).checkpoint()
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = max(1, -(-total // BLOCKS))
-    quotas = block_quotas(targets, block, max(1, round(total / block)), shards)
-    lines = targets.where("source_size > 0").select(
-        "source_id", "source_size", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("source_size") - 1) / block))).alias("block")
-    )
-    shuffled = Window.partitionBy("source_id").orderBy(F.xxhash64(F.lit(seed), "source_id", "block"), "block")
-    lines = lines.withColumn("__turn", F.row_number().over(shuffled) - 1).withColumn("__blocks", F.count("*").over(Window.partitionBy("source_id")))
-    taken = quotas.groupBy("source_id").agg(F.count("*").alias("__seats"))
-    times = F.floor(F.col("__seats") / F.col("__blocks")) + (F.col("__turn") < F.col("__seats") % F.col("__blocks")).cast("long")
-    lines = lines.join(taken, "source_id", "left").withColumn("times", F.coalesce(times, F.lit(0)))
-    length = F.least(F.lit(block), F.col("source_size") - F.col("block") * block)
     before = Window.partitionBy("source_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.select("source_id", "block", "times", F.coalesce(F.sum(F.col("times") * length).over(before), F.lit(0)).alias("before")).checkpoint()
+    lines = block_words(targets, block, seed).withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).checkpoint()
 
     placed = running_start(documents.withColumn("source_id", source_id), F.col("size"), [F.col("doc_id"), F.col("size")], ["source_id"], seed)
     placed = placed.withColumn("__last", F.col("start") + F.greatest(F.col("size") - 1, F.lit(0)))
     first, last = lines.alias("first"), lines.alias("last")
     on = lambda side, at: (F.col("d.source_id") == F.col(f"{side}.source_id")) & (F.floor(F.col(at) / block) == F.col(f"{side}.block"))
     found = placed.alias("d").join(first, on("first", "d.start"), "left").join(last, on("last", "d.__last"), "left")
-    up_to = lambda side, at: F.col(f"{side}.before") + F.col(f"{side}.times") * (at - F.col(f"{side}.block") * block)
+
+    def up_to(side: str, at: Column) -> Column:
+        inside, words, length = at - F.col(f"{side}.block") * block, F.col(f"{side}.words"), F.col(f"{side}.length")
+        return F.col(f"{side}.before") + F.floor(words / length) * inside + F.least(inside, words % length)
+
     words = F.when(F.col("d.size") > 0, up_to("last", F.col("d.__last") + 1) - up_to("first", F.col("d.start"))).otherwise(0)
     found = found.select("d.doc_id", "d.source_id", "d.size", words.cast("long").alias("taken"))
     return found.join(F.broadcast(targets), "source_id").select("doc_id", "source", "size", F.col("source_size").cast("long"), "target", "taken")
