@@ -57,6 +57,18 @@ def test_toxicity_on_unseen_texts(spark):
     assert toxicity.train_toxicity_network(docs, labels.where("toxic = 0")) is None
 
 
+def test_toxicity_cuts_come_from_all_labels(spark):
+    rnd = random.Random(7)
+    clean = sentences(rnd, ["river", "stone", "cloud", "letter", "garden"], 400, 30)
+    texts = [(t + " grobnikal" * (k % 2)) * (1 + 4 * (k % 4 > 1)) for k, t in enumerate(clean)]  # a made-up insult
+    rows = [(k, t, ["aa", "bb"][k % 4 > 1], k % 2) for k, t in enumerate(texts)]  # all texts of bb are longer than the fit reads
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    network = toxicity.train_toxicity_network(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_class=80, longest=300)
+    assert set(network.cuts) == {"aa", "bb"}
+    judged = toxicity.score_toxicity(docs, network).select("toxic", toxicity.is_toxic(network).cast("int").alias("found")).collect()
+    assert all(r.found == r.toxic for r in judged)
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rnd = random.Random(3)
     base = sentences(rnd, [f"w{k}" for k in range(500)], 30, 80)

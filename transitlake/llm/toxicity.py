@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.text import NO_LETTERS, hash_spans, utf8_chunks, word_spans
@@ -62,17 +62,23 @@ def word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return words, first_words[:-1] + pad * np.arange(len(offsets) - 1)
 
 
-def training_texts(documents: DataFrame, labels: DataFrame, per_class: int, longest: int, seed: int) -> tuple[list[np.ndarray], np.ndarray, list]:
-    """Word slots, labels and languages of about ``per_class`` toxic and clean texts of at most ``longest`` characters.
-
-    The labels are sampled first, so the broadcast side has about twice
-    ``per_class`` rows however many labels there are.
-    """
+def split_labels(labels: DataFrame, per_class: int, seed: int) -> DataFrame:
+    """One row per labelled ``doc_id``: ``toxic``, whether it is in the ``sample`` of about ``per_class`` of its class, and ``held`` for a fifth."""
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, per_class / counts.get(1, 1))).otherwise(min(1.0, per_class / counts.get(0, 1)))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < share * (1 << 20))
-    picked = documents.select("doc_id", "text", "lang").where(F.length("text") <= longest).join(F.broadcast(sample), "doc_id")
+    sampled = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < share * (1 << 20)
+    return usable.select("doc_id", "toxic", sampled.alias("sample"), (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5)) == 0).alias("held"))
+
+
+def training_texts(documents: DataFrame, split: DataFrame, longest: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Word slots, labels and ``held`` of the sampled texts of at most ``longest`` characters.
+
+    The labels are sampled first, so the broadcast side is bounded however many
+    labels there are.
+    """
+    sample = split.where("sample").select("doc_id", "toxic", "held")
+    picked = documents.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(sample), "doc_id")
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,13 +86,13 @@ def training_texts(documents: DataFrame, labels: DataFrame, per_class: int, long
                 words, firsts = word_slots(data, offsets)
                 found = [w.tobytes() for w in np.split(words[: -max(WIDTHS)], firsts[1:])]
                 part = batch.slice(first, len(found))
-                yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("lang"), pa.array(found, pa.binary())], ["toxic", "lang", "words"])
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("held"), pa.array(found, pa.binary())], ["toxic", "held", "words"])
 
-    source = picked.select(F.col("toxic").cast("int").alias("toxic"), F.col("lang").cast("string").alias("lang"), F.lower("text").alias("__lower"))
-    rows = source.mapInArrow(slots, "toxic int, lang string, words binary").toArrow().to_pylist()
-    rows.sort(key=lambda r: (r["words"], r["toxic"]))  # the same however Spark split the rows
+    source = picked.select("toxic", "held", F.lower("text").alias("__lower"))
+    rows = source.mapInArrow(slots, "toxic int, held boolean, words binary").toArrow().to_pylist()
+    rows.sort(key=lambda r: (r["words"], r["toxic"], r["held"]))  # the same however Spark split the rows
     texts = [np.frombuffer(r["words"], np.int32).reshape(-1, 1 + len(STEM_BYTES)) for r in rows]
-    return texts, np.array([r["toxic"] for r in rows], int), [r["lang"] for r in rows]
+    return texts, np.array([r["toxic"] for r in rows], int), np.array([r["held"] for r in rows], bool)
 
 
 def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -152,43 +158,64 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, depth: int, filters: int, e
     return net
 
 
-def best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the best F1, in the middle of the gap between the scores around it."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    at = int(f1.argmax())
-    below = scores[order[at + 1]] if at + 1 < len(order) else 0.0
-    return float((scores[order[at]] + below) / 2)
+def log_odds(score: float) -> float:
+    return float(np.log(max(score, 1e-12)) - np.log(max(1 - score, 1e-12)))
+
+
+def score_histogram(scored: DataFrame) -> DataFrame:
+    """Toxic and clean texts, lowest and highest score of each ``lang`` and ``bin`` of scores (``lang``, ``toxic``, ``score``).
+
+    Bins are equally wide in log odds, at most about 3,600 a language.
+    """
+    odds = F.log(F.greatest("score", F.lit(1e-12))) - F.log(F.greatest(1 - F.col("score"), F.lit(1e-12)))
+    return scored.groupBy("lang", F.floor(odds * 64).alias("bin")).agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"), F.min("score").alias("low"), F.max("score").alias("high")
+    )
+
+
+def best_cuts(bins: DataFrame, by: list[str]) -> DataFrame:
+    """The cut between bins with the best F1 for each value of ``by``: the scores around it (``above``, ``below``) and the texts of each class."""
+    bins = bins.groupBy(*by, "bin").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.min("low").alias("low"), F.max("high").alias("high"))
+    falling = Window.partitionBy(*by).orderBy(F.desc("bin"))
+    hits, called = F.sum("toxic").over(falling), F.sum(F.col("toxic") + F.col("clean")).over(falling)
+    f1 = 2 * hits / (called + F.sum("toxic").over(Window.partitionBy(*by)))
+    cuts = bins.select(*by, "bin", "toxic", "clean", "low", F.coalesce(F.lead("high").over(falling), F.lit(0.0)).alias("below"), f1.alias("f1"))
+    best = F.max_by(F.struct(F.col("low").alias("above"), "below"), F.struct("f1", "bin")).alias("cut")
+    return cuts.groupBy(*by).agg(best, F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).select(*by, "cut.*", "toxic", "clean")
+
+
+def calibrate(network: WordNetwork, scored: DataFrame, fewest: int) -> None:
+    """Shift the output so that the best cut over all of ``scored`` is 0.3, then cut each language with ``fewest`` texts of both classes."""
+    bins = score_histogram(scored).checkpoint()
+    overall = best_cuts(bins, []).first()
+    shift = log_odds(CUT) - log_odds(min(max((overall["above"] + overall["below"]) / 2, 1e-6), 1 - 1e-6))
+    network.output_bias += shift
+    shifted = lambda score: 1 / (1 + np.exp(-(log_odds(score) + shift)))
+    for row in best_cuts(bins.where("lang IS NOT NULL"), ["lang"]).where((F.col("toxic") >= fewest) & (F.col("clean") >= fewest)).collect():
+        network.cuts[row["lang"]] = float((shifted(row["above"]) + shifted(row["below"])) / 2)
 
 
 def train_toxicity_network(documents: DataFrame, labels: DataFrame, per_class: int = 2500, longest: int = 20_000, fewest: int = 40, seed: int = 11) -> WordNetwork | None:
-    """Train on a bounded sample of ``documents`` (doc_id, text, lang) that ``labels`` (doc_id, toxic 0 or 1) marks.
+    """Train on ``documents`` (doc_id, text, lang) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    ``per_class`` and ``longest`` bound the sample. A fifth of it is held back
-    to calibrate: first the output is shifted so that the best cut over all
-    languages is 0.3, then each language with ``fewest`` toxic texts held back
-    gets a cut of its own in ``cuts``. Returns None if a class has no text.
+    The network is fitted on a sample that ``per_class`` and ``longest`` bound.
+    All other labelled documents, whole, calibrate it: first the output is
+    shifted so that the best cut over all languages is 0.3, then each language
+    with ``fewest`` toxic and clean ones gets a cut of its own in ``cuts``.
+    Returns None if a class has no text.
     """
-    texts, labels, langs = training_texts(documents, labels, per_class, longest, seed)
-    if len(set(labels.tolist())) < 2:
+    split = split_labels(labels, per_class, seed)
+    texts, toxic, held = training_texts(documents, split, longest)
+    if len(set(toxic.tolist())) < 2:
         return None
-    held = np.random.default_rng(seed).random(len(texts)) < 0.2
-    if len(set(labels[held].tolist())) < 2 or len(set(labels[~held].tolist())) < 2:
-        held[:] = True
-    learn = np.flatnonzero(~held) if not held.all() else np.arange(len(texts))
-    net = fit([texts[k] for k in learn], labels[learn], depth=12, filters=12, epochs=6, seed=seed)
-    check = np.flatnonzero(held)
-    scores = np.concatenate([net.scores(*joined([texts[i] for i in check[k : k + 256]])) for k in range(0, len(check), 256)])
-    cut = np.clip(best_cut(scores, labels[check]), 1e-6, 1 - 1e-6)
-    shift = np.log(CUT / (1 - CUT)) - np.log(cut / (1 - cut))
-    net.output_bias += float(shift)
-    shifted = 1 / (1 + np.exp(-(np.log(np.clip(scores, 1e-12, 1 - 1e-12) / np.clip(1 - scores, 1e-12, 1)) + shift)))
-    found = np.array([str(langs[k]) for k in check])
-    for lang in sorted({x for x in langs if x is not None}):
-        own = found == lang
-        if labels[check][own].sum() >= fewest and (labels[check][own] == 0).sum() >= fewest:
-            net.cuts[lang] = best_cut(shifted[own], labels[check][own])
+    apart = len(set(toxic[held].tolist())) == 2 and len(set(toxic[~held].tolist())) == 2
+    learn = np.flatnonzero(~held) if apart else np.arange(len(texts))  # too few texts to hold some back
+    net = fit([texts[k] for k in learn], toxic[learn], depth=12, filters=12, epochs=6, seed=seed)
+    short = F.coalesce(F.length("text") <= longest, F.lit(False))
+    # scored before the join, so that no text is shuffled
+    scored = score_toxicity(documents.select("doc_id", F.col("lang").cast("string").alias("lang"), "text", short.alias("short")), net, keep=["doc_id", "lang", "short"])
+    scored = scored.join(split, "doc_id")
+    calibrate(net, scored.where(~(F.col("sample") & ~F.col("held") & F.col("short"))) if apart else scored, fewest)
     return net
 
 
