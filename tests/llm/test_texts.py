@@ -36,6 +36,12 @@ def test_language_on_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_language_sample_has_each_text_once(spark):
+    rows = [(f"text {'abcdefghij'[k % 10]}", "aa") for k in range(1000)]
+    windows, _, _ = language.training_windows(spark.createDataFrame(rows, "text string, lang string"), per_language=10, windows_per_text=3, seed=7)
+    assert len(windows) == len({w.tobytes() for w in windows}) == 10
+
+
 def test_language_without_labels(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     network = language.train_language_network(empty)

@@ -114,13 +114,14 @@ def gradients(net: ByteNetwork, windows: np.ndarray, labels: np.ndarray) -> list
 
 
 def training_windows(labelled: DataFrame, per_language: int, windows_per_text: int, seed: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Windows at seeded places of about ``per_language`` texts of each language.
+    """Windows at seeded places of about ``per_language`` different texts of each language.
 
-    Only the cut windows come to the driver: at most 1,000 languages (the most
-    frequent) times ``per_language`` times ``windows_per_text`` times 128 bytes.
+    Only the cut windows come to the driver: at most 1,000 languages (those with
+    the most different texts) times ``per_language`` times ``windows_per_text`` times 128 bytes.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()}
+    different = usable.select("lang", F.xxhash64("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()}
     if not counts:
         return np.zeros((0, WINDOW), np.uint8), np.zeros(0, int), []
     languages = sorted(counts)
@@ -139,7 +140,7 @@ def training_windows(labelled: DataFrame, per_language: int, windows_per_text: i
                 names = batch.column("lang").take(pa.array(rows[kept] + first))
                 yield pa.RecordBatch.from_arrays([names, pa.array([w.tobytes() for w in windows[kept]], pa.binary())], ["lang", "window"])
 
-    table = picked.select("lang", "text").mapInArrow(cut, "lang string, window binary").toArrow()
+    table = picked.select("lang", "text").distinct().mapInArrow(cut, "lang string, window binary").toArrow()
     windows = np.frombuffer(b"".join(table.column("window").to_pylist()), np.uint8).reshape(-1, WINDOW)
     names = np.array(table.column("lang").to_pylist(), dtype=object)
     order = np.lexsort((*windows.T[:16], np.searchsorted(languages, names.astype(str))))  # the same however Spark split the rows
