@@ -187,3 +187,15 @@ def test_mix_gives_small_sources_their_target(spark, monkeypatch):
         taken[r.source] += r.taken
     assert dict(taken) == {r.source: round(r.target) for r in found}
     assert taken["b"] == 600 and taken["c"] == 3000
+
+
+def test_mix_deals_every_source_evenly_to_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 300)
+    sizes = {"a": 20_000, "b": 9000, "c": 1000}  # blocks of 100 words
+    docs = spark.createDataFrame([(k, s, n // 10) for s, n in sizes.items() for k in range(10)], "doc_id long, source string, size long")
+    found = mixing.mix_sources(docs, shards=4).collect()
+    assert all(len(r.shard_words) == 4 and min(r.shard_words) >= 0 and sum(r.shard_words) == r.taken for r in found)
+    for source in sizes:
+        by_shard = [sum(r.shard_words[k] for r in found if r.source == source) for k in range(4)]
+        assert sum(by_shard) == round(next(r.target for r in found if r.source == source))
+        assert max(by_shard) - min(by_shard) <= 0.2 * sum(by_shard)

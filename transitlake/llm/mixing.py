@@ -75,14 +75,33 @@ def block_words(targets: DataFrame, block: int, seed: int) -> DataFrame:
     return lines.select("source_id", "block", "draw", "blocks", "length", (rounds * F.col("length") + rest).alias("words"))
 
 
+def block_shards(lines: DataFrame, quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Add the shards that get the words of each block of ``block_words``.
+
+    A source's blocks fill its seats in ``quotas`` as they are drawn. What its
+    target needs beyond them goes to a seeded shard. ``whole`` counts the times
+    that each shard gets the whole block; ``part`` is the shard that gets its
+    start, if one does.
+    """
+    copies = lines.select("*", F.explode(F.sequence(F.lit(0), F.lit(REPEATS - 1))).alias("__copy")).where(F.col("words") > F.col("__copy") * F.col("length"))
+    copies = copies.withColumn("seat", (F.col("__copy") * F.col("blocks") + F.col("draw")).cast("int")).join(quotas, ["source_id", "seat"], "left")
+    copies = copies.withColumn("shard", F.coalesce("shard", F.pmod(F.xxhash64(F.lit(seed), "source_id", "seat"), F.lit(shards))))
+    is_whole = F.col("words") >= (F.col("__copy") + 1) * F.col("length")
+    whole = F.array(*[F.count(F.when(is_whole & (F.col("shard") == k), 1)).cast("byte") for k in range(shards)])
+    dealt = copies.groupBy("source_id", "block").agg(whole.alias("whole"), F.max(F.when(~is_whole, F.col("shard"))).alias("part"))
+    none = F.array_repeat(F.lit(0).cast("byte"), shards)
+    return lines.join(dealt, ["source_id", "block"], "left").withColumn("whole", F.coalesce("whole", none))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 16, seed: int = 3) -> DataFrame:
     """Decide how many words of each document (``doc_id``, ``source``, ``size``) the mix takes.
 
     The documents of a source lie one after another on a line in seeded order;
     the line is cut into equal blocks of words, and blocks are taken in another
     seeded order until the source has its target to the word, each word at most
-    REPEATS times. Adds ``source_size``, ``target`` (the source's) and ``taken``
-    (repeats counted). Documents without words take nothing. The result does
+    REPEATS times. The blocks go to ``shards`` shards by quotas. Adds
+    ``source_size``, ``target`` (the source's), ``taken`` (repeats counted) and
+    ``shard_words``, the part of ``taken`` that each shard gets. Documents without words take nothing. The result does
     not depend on how the table is split.
     """
     documents = documents.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")).checkpoint()
@@ -91,8 +110,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     targets = source_targets(sources, weights).withColumn("source_id", source_id).checkpoint()
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = max(1, -(-total // BLOCKS))
+    quotas = block_quotas(targets, block, max(1, round(total / block)), shards)
+    lines = block_shards(block_words(targets, block, seed).checkpoint(), quotas, shards, seed)
     before = Window.partitionBy("source_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    lines = block_words(targets, block, seed).withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).checkpoint()
+    dealt = [F.col("whole")[k] * F.col("length") + F.when(F.col("part") == k, F.col("words") % F.col("length")).otherwise(0) for k in range(shards)]
+    lines = lines.withColumn("before", F.array(*[F.coalesce(F.sum(words).over(before), F.lit(0)) for words in dealt])).checkpoint()
 
     placed = running_start(documents.withColumn("source_id", source_id), F.col("size"), [F.col("doc_id"), F.col("size")], ["source_id"], seed)
     placed = placed.withColumn("__last", F.col("start") + F.greatest(F.col("size") - 1, F.lit(0)))
@@ -100,10 +122,14 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     on = lambda side, at: (F.col("d.source_id") == F.col(f"{side}.source_id")) & (F.floor(F.col(at) / block) == F.col(f"{side}.block"))
     found = placed.alias("d").join(first, on("first", "d.start"), "left").join(last, on("last", "d.__last"), "left")
 
-    def up_to(side: str, at: Column) -> Column:
-        inside, words, length = at - F.col(f"{side}.block") * block, F.col(f"{side}.words"), F.col(f"{side}.length")
-        return F.col(f"{side}.before") + F.floor(words / length) * inside + F.least(inside, words % length)
-
-    words = F.when(F.col("d.size") > 0, up_to("last", F.col("d.__last") + 1) - up_to("first", F.col("d.start"))).otherwise(0)
-    found = found.select("d.doc_id", "d.source_id", "d.size", words.cast("long").alias("taken"))
-    return found.join(F.broadcast(targets), "source_id").select("doc_id", "source", "size", F.col("source_size").cast("long"), "target", "taken")
+    def up_to(side: str, at: Column, shard: int) -> Column:
+        block_of = lambda name: F.col(f"{side}.{name}")
+        inside = at - block_of("block") * block
+        part = F.when(block_of("part") == shard, F.least(inside, block_of("words") % block_of("length"))).otherwise(0)
+        return block_of("before")[shard] + block_of("whole")[shard] * inside + part
+
+    words = [up_to("last", F.col("d.__last") + 1, k) - up_to("first", F.col("d.start"), k) for k in range(shards)]
+    words = F.array(*[F.when(F.col("d.size") > 0, w).otherwise(0).cast("long") for w in words])
+    found = found.select("d.doc_id", "d.source_id", "d.size", words.alias("shard_words"))
+    found = found.withColumn("taken", F.aggregate("shard_words", F.lit(0).cast("long"), lambda a, b: a + b))
+    return found.join(F.broadcast(targets), "source_id").select("doc_id", "source", "size", F.col("source_size").cast("long"), "target", "taken", "shard_words")

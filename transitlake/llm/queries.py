@@ -48,9 +48,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix takes that weighs the sources 5, 2, 1, repeating."""
+    """How many words of each document a mix takes, in all and for each shard, that weighs the sources 5, 2, 1, repeating."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", mixing.word_count().alias("size"))
-    return mixing.mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken", "source", "shard_words")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
