@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import decontaminate, language, mixing, neighbours, shards, simhash, substrings, toxicity, warc
+from transitlake.llm import decontaminate, language, minhash, mixing, neighbours, phrases, shards, simhash, substrings, toxicity, warc
 from transitlake.plans.store import work_root
 
 
@@ -91,3 +91,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(captures, archives)
     found = warc.read_index(spark, archives)
     return found.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words of each language whose words belong together most."""
+    return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet"), longest=3, least=10, cover=50, top=2000)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by shared shingles: four words each, four fifths in common."""
+    return minhash.near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), shingle=4, percent=80)

@@ -81,3 +81,28 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * FNV_PRIME + words[k : k + n]
     return mix(total)
+
+
+def lower_word_hashes(column: pa.Array, piece: int = 1 << 22) -> Iterator[np.ndarray]:
+    """Hashes of the whitespace-separated words of each row, A-Z lower-cased; null rows have none.
+
+    A long text is cut at blanks into pieces of about ``piece`` bytes, so that
+    it takes little more memory than its word hashes.
+    """
+    for _, data, offsets in utf8_chunks(column):
+        lower = data | ((data >= 65) & (data <= 90)).astype(np.uint8) << 5
+        if len(data) <= piece:
+            starts, lengths, first = word_spans(lower, offsets, BLANKS)
+            hashes = hash_spans(lower, starts, lengths)
+            yield from (hashes[first[k] : first[k + 1]] for k in range(len(first) - 1))
+            continue
+        found, start = [], 0
+        while start < len(lower):
+            end = start + piece
+            while end < len(lower) and not BLANKS[lower[end]]:
+                end += 1
+            part = lower[start:end]
+            starts, lengths, _ = word_spans(part, np.array([0, len(part)]), BLANKS)
+            found.append(hash_spans(part, starts, lengths))
+            start = end
+        yield np.concatenate(found)
