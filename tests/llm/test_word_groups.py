@@ -31,9 +31,10 @@ def lowest_reachable(count, links):
     return [root(x) for x in range(count)]
 
 
-@pytest.mark.parametrize("crowd", [256, 4])
-def test_near_duplicates_link_all_similar_sets(spark, monkeypatch, crowd):
-    monkeypatch.setattr(minhash, "CROWD", crowd)
+@pytest.mark.parametrize(("few", "many", "block"), [(32, 4096, 512), (1, 4096, 20), (1, 8, 20)])
+def test_near_duplicates_link_all_similar_sets(spark, monkeypatch, few, many, block):
+    for name, value in (("FEW", few), ("MANY", many), ("BLOCK", block)):
+        monkeypatch.setattr(minhash, name, value)
     rnd = random.Random(5)
     words = [f"w{k}" for k in range(400)]
 

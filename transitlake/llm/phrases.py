@@ -24,7 +24,11 @@ ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 GAPS = ENDS.copy()
 GAPS[[0x20, 0x09]] = True
 #: Bytes of text for each slot of phrase hashes; a slot's summaries meet in one task.
-SLOT_BYTES = 1 << 25
+SLOT_BYTES = 1 << 24
+#: Bytes of text whose words are held at once.
+CHUNK_BYTES = 1 << 23
+#: Counters that a task holds before it hands its summaries on and starts new ones.
+COUNTERS = 1 << 21
 #: Bits of the filter that tells the second pass which hashes the summaries kept: 32 MB at any
 #: corpus size. A fuller filter lets more rare phrases through to the exact count, and loses none.
 FILTER_BITS = 28
@@ -42,7 +46,7 @@ class Grams:
         of_row = np.asarray(self.names.indices)
         rows = np.repeat(np.arange(len(langs)), np.diff(first))
         self.lang = of_row[rows]
-        self.piece = np.cumsum(ENDS[self.data])[self.starts] + rows if len(self.starts) else rows
+        self.piece = np.searchsorted(np.flatnonzero(ENDS[self.data]), self.starts) + rows
         seeds = [int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in self.names.dictionary.to_pylist()]
         self.seeds = np.array(seeds, np.uint64)
         self.words = hash_spans(self.data, self.starts, self.lengths)
@@ -65,7 +69,7 @@ class Grams:
 
 def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Grams]:
     for batch in batches:
-        for row, data, offsets in utf8_chunks(batch.column("text"), 1 << 24):
+        for row, data, offsets in utf8_chunks(batch.column("text"), CHUNK_BYTES):
             yield Grams(data, offsets, batch.column("lang").slice(row, len(offsets) - 1))
 
 
@@ -106,31 +110,31 @@ def totals(texts: DataFrame, longest: int, slots: int) -> tuple[DataFrame, np.nd
 
 
 def summaries(texts: DataFrame, longest: int, capacity: np.ndarray) -> DataFrame:
-    """A Misra-Gries summary of each slot from each task: hashes, counts, and what was taken off every count."""
+    """Misra-Gries summaries of each slot from each task: hashes, counts, and what was taken off every count."""
     slots = len(capacity)
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, taken = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(slots, np.int64)
-
-        def bounds() -> np.ndarray:
-            return np.searchsorted(slot_of(hashes, slots), np.arange(slots + 1))
-
-        for grams in grams_of(batches):
-            new = np.concatenate([grams.hashes(size)[1] for size in range(1, longest + 1)])
-            hashes, counts = merged(np.concatenate((hashes, new)), np.concatenate((counts, np.ones(len(new), np.int64))))
-            ends = bounds()
-            if (np.diff(ends) > capacity).any():
-                cuts = np.array([reduced(counts[ends[s] : ends[s + 1]], capacity[s]) for s in range(slots)])
-                taken += cuts
-                counts = counts - np.repeat(cuts, np.diff(ends))
-                hashes, counts = hashes[counts > 0], counts[counts > 0]
-        ends = bounds()
+    def handed_on(hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ends = np.searchsorted(slot_of(hashes, slots), np.arange(slots + 1))
+        low = (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
         for slot in range(slots):
             part = slice(ends[slot], ends[slot + 1])
-            values = [[slot], [(hashes[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)], [counts[part]], [int(taken[slot])]]
+            cut = reduced(counts[part], capacity[slot])
+            left = counts[part] > cut
+            values = [[slot], [low[part][left]], [counts[part][left] - cut], [cut]]
             types = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], ["slot", "hashes", "counts", "taken"])
 
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for grams in grams_of(batches):
+            for size in range(1, longest + 1):
+                new = grams.hashes(size)[1]
+                hashes, counts = merged(np.concatenate((hashes, new)), np.concatenate((counts, np.ones(len(new), np.int64))))
+                if len(hashes) > COUNTERS:
+                    yield from handed_on(hashes, counts)
+                    hashes, counts = hashes[:0], counts[:0]
+        yield from handed_on(hashes, counts)
+
     return texts.mapInArrow(summed, "slot int, hashes array<int>, counts array<long>, taken long")
 
 
