@@ -24,6 +24,7 @@ from transitlake.operators.ledger import latest_import, ledger_state, next_expor
 from transitlake.plans.imports import (
     empty_table,
     finish_table,
+    merge_into_store,
     replace_whole_table,
     strip_store,
     table_changes,
@@ -133,21 +134,21 @@ def apply_table(
     tombs = changes.tombstones if remove else None
     if loads is None and tombs is None:
         return (layout.table, 0, 0, 0, 0, before.count()) if report else None
-    keys, cols = layout.key, value_columns(layout)
     observation = Observation(f"apply_{layout.table}") if report else None
-    merged = finish_table(M.apply_changes(before, loads, tombs, keys, cols, now, observation), layout)
     store.append("_quarantine", changes.rejects.withColumn("table_name", F.lit(layout.table)))
     if tally is not None:
-        history = M.change_history(before, loads, tombs, keys)
+        history = M.change_history(before, loads, tombs, layout.key)
         tally += [archive_counts(history.where("deleted"), "rows_deleted"), archive_counts(changes.rejects, "rows_rejected")]
         if loads is not None:
             tally.append(archive_counts(loads, "rows_loaded"))
-    out = write_table(store, layout, merged)
+    written = len(store.versions(layout.stored_name or layout.table))
+    out = merge_into_store(store, layout, loads, tombs, now, observation)
     if not report:
         return None
     loaded = loads.count() if loads is not None else 0
     held = changes.held_back.count() if (load and changes.held_back is not None) else 0
-    deleted = observation.get.get("rows_removed", 0)
+    changed = len(store.versions(layout.stored_name or layout.table)) > written
+    deleted = observation.get.get("rows_removed", 0) if changed else 0
     return (layout.table, loaded, deleted, changes.rejects.count(), held, out.count())
 
 
@@ -166,13 +167,16 @@ def apply_archives(
     report: bool = False,
     tally: list[DataFrame] | None = None,
     damaged: Collection[str] | None = None,
+    tentative: bool = False,
 ) -> tuple[dict[str, str], list[tuple]]:
     """Apply archives in name order to every selected table and record each run in the ledger.
 
     All archives are folded per key in one pass per table. A ``damaged``
     archive is recorded corrupt and changes nothing; where the damaged ones are
-    not named, that is any archive without lines. Returns the outcome
-    per archive and, with ``report``, the counts per table.
+    not named, that is any archive without lines. The tables, the quarantine and
+    the archives' success become visible in one commit. A ``tentative`` run that
+    fails leaves no trace in the ledger either, so its archives still count as
+    untried. Returns the outcome per archive and, with ``report``, the counts per table.
     """
     ledger = Ledger(spark, inputs, store)
     started = time.monotonic()
@@ -180,13 +184,8 @@ def apply_archives(
     archives = sorted(archives)
     lines = lines.filter(F.col("archive").isin(archives))
     found = {r[0]: r[1] for r in lines.groupBy("archive").agg(F.collect_set("member")).collect()}
-    ledger.record(feed, archives, "started", now, None)
     corrupt = [a for a in archives if (a not in found if damaged is None else a in damaged)]
     readable = [a for a in archives if a not in corrupt]
-    ledger.record(feed, corrupt, "corrupt", now, int(time.monotonic() - started))
-    outcomes = dict.fromkeys(corrupt, "corrupt")
-    if not readable:
-        return outcomes, []
     present = set().union(*[found.get(a, ()) for a in readable])
     selected = [
         lay
@@ -194,18 +193,33 @@ def apply_archives(
         if lay.table in selected_tables(tables) and ({lay.data_member, lay.removed_member} & present)
     ]
     rows = []
+
+    def seconds() -> int:
+        return int(time.monotonic() - started)
+
+    def begin() -> None:
+        ledger.record(feed, archives, "started", now, None)
+        ledger.record(feed, corrupt, "corrupt", now, seconds())
+
+    if not tentative:
+        begin()
     try:
-        members = [m for lay in selected for m in (lay.data_member, lay.removed_member)]
-        records = member_records(lines, members, readable)
         with store.together():
+            if tentative:
+                begin()
+            if readable:
+                members = [m for lay in selected for m in (lay.data_member, lay.removed_member)]
+                records = member_records(lines, members, readable)
             for layout in selected:
                 counts = apply_table(store, lines, layout, readable, as_of, now, remove, load, records, report, tally)
                 if counts is not None:
                     rows.append(counts)
+            ledger.record(feed, readable, "succeeded", now, seconds())
     except Exception:
-        ledger.record(feed, readable, "failed", now, int(time.monotonic() - started))
+        if not tentative:
+            ledger.record(feed, readable, "failed", now, seconds())
         raise
-    ledger.record(feed, readable, "succeeded", now, int(time.monotonic() - started))
+    outcomes = dict.fromkeys(corrupt, "corrupt")
     return outcomes | dict.fromkeys(readable, "succeeded"), rows
 
 

@@ -56,18 +56,19 @@ def import_zip_folder(
         paths = [f"{folder.rstrip('/')}/{name}" for name in fresh]
         scan_export_archives(spark, paths, selected_members(include, exclude)).write.parquet(unpacked)
         scanned = spark.read.parquet(unpacked)
-        lines = scanned.where("error IS NULL").drop("error")
+        # an empty member counts as a blank line, so that its table knows that the member is there
+        lines = scanned.where("error IS NULL").drop("error").na.fill(0, ["ord"]).withColumn("line", F.coalesce("line", F.lit(b"")))
         damaged = {r[0] for r in scanned.where("error IS NOT NULL").select("archive").collect()}
 
-        def apply(archives: list[str], counts: list[DataFrame]) -> None:
+        def apply(archives: list[str], counts: list[DataFrame], tentative: bool = False) -> None:
             done, _ = apply_archives(
-                spark, inputs, store, archives, as_of, now, remove, load, tables, feed, lines, tally=counts, damaged=damaged
+                spark, inputs, store, archives, as_of, now, remove, load, tables, feed, lines, tally=counts, damaged=damaged, tentative=tentative
             )
             outcomes.update(done)
             tally.extend(counts)
 
         try:
-            apply(fresh, [])
+            apply(fresh, [], tentative=True)
         except Exception:
             for name in fresh:
                 try:

@@ -23,7 +23,7 @@ from transitlake.operators import decode as D
 from transitlake.operators import merge as M
 from transitlake.functions.reproject import reproject_points
 from transitlake.plans import records as P
-from transitlake.plans.store import materialize
+from transitlake.plans.store import TableStore, materialize
 from transitlake.sources.tables import select_archives, select_members
 
 
@@ -137,6 +137,29 @@ def merge_changes(store: DataFrame, changes: TableChanges, now, observation=None
     return finish_table(merged, layout)
 
 
+def merge_into_store(
+    store: TableStore, layout: Layout, loads: DataFrame | None, tombstones: DataFrame | None, now, observation=None
+) -> DataFrame:
+    """Apply loads and removals to the stored table; returns the new version.
+
+    Only the buckets that the changed keys fall in are read and written. Without
+    changes to a table that the store has, nothing is written and the
+    ``observation`` stays empty.
+    """
+    name = layout.stored_name or layout.table
+    keys, cols = list(layout.key), value_columns(layout)
+    by = layout.distribution if layout.distribution in keys else keys[0]
+    current = store.read(name)
+    current = empty_table(store.spark, layout) if current is None else current
+    folded = materialize(M.fold_changes(M.change_events(loads, tombstones, keys, cols, strip_store(current, layout)), keys))
+    touched = store.touched_buckets(name, folded, by) if name in store.tables() else None
+    if touched == [] or (touched is None and name in store.tables() and folded.isEmpty()):
+        return current
+    before = strip_store(current if touched is None else store.read(name, touched), layout)
+    merged = finish_table(M.apply_folded(before, folded, keys, cols, now, observation=observation), layout)
+    return store.write(name, merged, layout.distribution, by, touched)
+
+
 def replace_whole_table(
     spark: SparkSession, lines: DataFrame, layout: Layout, archives, now, records: DataFrame | None = None
 ) -> DataFrame:

@@ -1,10 +1,15 @@
 """A versioned table store on any Hadoop file system.
 
 Parquet tables cannot be updated in place, and a plan must never overwrite the
-path it reads. Each write of a table therefore goes to a new version folder
-``<root>/<table>/v=<n>``; a version counts once Spark has committed it (its
-``_SUCCESS`` marker exists). Reading a table takes its newest committed
-version, or the base table the store started from.
+path it reads. Each write of a table therefore goes to a new folder
+``<root>/<table>/v=<n>``. A small commit file, ``<root>/_commits/<n>.json``,
+names the folders that make up every table, and readers go by the newest one.
+It is written last and appears by one rename, so whatever a run wrote becomes
+visible at once or not at all, the import ledger included.
+
+Large tables are stored in buckets of a key column. A merge writes only the
+buckets that its keys fall in; the next commit takes the others from the folders
+they are in.
 
 The work root comes from the session: ``spark.checkpoint.dir``, the shared
 folder the cluster names for durable intermediate data, or else the SQL
@@ -13,16 +18,23 @@ warehouse folder.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlake.sources.tables import read_table
 
 _VERSION = re.compile(r"v=(\d+)$")
+_COMMIT = re.compile(r"(\d+)\.json$")
+BUCKET = "__bucket"
+#: Folders of an append-only table from which an append writes them anew as one.
+APPENDED = 100
 
 
 def work_root(spark: SparkSession) -> str:
@@ -93,75 +105,153 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(jpath)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file of any Hadoop file system."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all. It must not exist yet."""
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    target = _fs(spark, path)[1]
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise OSError(f"could not publish {path}")
+
+
 class TableStore:
-    """Tables by name: the newest committed version under ``root``, else the base folder."""
+    """Tables by name: as the newest commit under ``root`` has them, else from the base folder.
 
-    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None, base_tables=()):
+    ``bucket_rows`` is the number of rows from which a table is stored in
+    several buckets, and the average size of a bucket. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None, base_tables=(), bucket_rows: int = 2_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
         self.base_tables = set(base_tables)
-        self.staged: dict[str, str] | None = None
+        self.bucket_rows = bucket_rows
+        self.staged: dict[str, dict] | None = None
 
-    def versions(self, table: str) -> list[int]:
-        out = []
-        for name in list_dir(self.spark, f"{self.root}/{table}"):
-            m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.root}/{table}/{name}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+    def last_commit(self) -> int:
+        return max((int(m.group(1)) for m in map(_COMMIT.match, list_dir(self.spark, f"{self.root}/_commits")) if m), default=0)
 
-    def has(self, table: str) -> bool:
-        return bool(self.versions(table)) or table in self.base_tables
-
-    def read(self, table: str) -> DataFrame | None:
-        if self.staged and table in self.staged:
-            return self.spark.read.parquet(self.staged[table])
-        versions = self.versions(table)
-        if versions:
-            return self.spark.read.parquet(f"{self.root}/{table}/v={versions[-1]}")
-        if table in self.base_tables and self.base_dir:
-            return read_table(self.spark, self.base_dir, table)
-        return None
-
-    def write(self, table: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
-        """Write ``df`` as the next version, clustered by ``cluster_by``; return it read back."""
-        staged = self.staged is not None
-        path = f"{self.root}/{table}/staged-{uuid.uuid4().hex}" if staged else self.next_version(table)
-        clustered(df, cluster_by).write.mode("errorifexists").parquet(path)
-        if staged:
-            self.staged[table] = path
-        return self.spark.read.parquet(path)
+    def tables(self) -> dict[str, dict]:
+        """What every stored table consists of; inside ``together`` also what was written there."""
+        last = self.last_commit()
+        found = json.loads(read_text(self.spark, f"{self.root}/_commits/{last:012d}.json")) if last else {}
+        return found | (self.staged or {})
 
-    def next_version(self, table: str) -> str:
-        """Folder of the next version. A number is never used again, not even that of a broken write."""
-        numbers = [int(m.group(1)) for m in map(_VERSION.match, list_dir(self.spark, f"{self.root}/{table}")) if m]
-        return f"{self.root}/{table}/v={max(numbers, default=0) + 1}"
+    def commit(self, changed: dict[str, dict]) -> None:
+        """Make the new states of tables visible, all at once."""
+        if self.staged is not None:
+            self.staged |= changed
+        elif changed:
+            publish_text(self.spark, f"{self.root}/_commits/{self.last_commit() + 1:012d}.json", json.dumps(self.tables() | changed))
 
     @contextmanager
     def together(self) -> Iterator[None]:
-        """Publish the tables written inside only after all of them are complete.
+        """Publish everything written inside in one commit at the end.
 
-        Until then they are visible through this store alone. If anything
-        fails, every table keeps its old version.
+        Until then it is visible through this store alone. If anything fails,
+        every table keeps its old version.
         """
         self.staged = {}
         try:
             yield
-            for table, path in self.staged.items():
-                fs, source = _fs(self.spark, path)
-                target = _fs(self.spark, self.next_version(table))[1]
-                if not fs.rename(source, target):
-                    raise OSError(f"could not publish {path} as {target}")
+            staged, self.staged = self.staged, None
+            self.commit(staged)
         finally:
             self.staged = None
 
+    def versions(self, table: str) -> list[int]:
+        """Numbers of the table's published versions."""
+        return self.tables().get(table, {}).get("versions", [])
+
+    def has(self, table: str) -> bool:
+        return table in self.tables() or table in self.base_tables
+
+    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame | None:
+        """The table, or those of its ``buckets`` alone."""
+        state = self.tables().get(table)
+        if state is None:
+            return read_table(self.spark, self.base_dir, table) if table in self.base_tables and self.base_dir else None
+        schema = T.StructType.fromJson(state["schema"])
+        names = state["folders"] if buckets is None else [n for n in state["folders"] if int(n.rpartition("=")[2]) in buckets]
+        paths = [f"{self.root}/{table}/{name}" for name in names]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def touched_buckets(self, table: str, keys: DataFrame, by: str) -> list[int] | None:
+        """Buckets that rows with these keys fall in; None if the table has to be written as a whole.
+
+        That is so while it has no buckets, and once it has outgrown them fourfold.
+        """
+        state = self.tables().get(table, {})
+        if state.get("by") != by or self.read(table).count() > 4 * self.bucket_rows * state["buckets"]:
+            return None
+        return [r[0] for r in keys.select(bucket_of(by, state["buckets"])).distinct().collect()]
+
+    def write(self, table: str, df: DataFrame, cluster_by: str | None = None, by: str | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """Write ``df`` as the next version, clustered by ``cluster_by``; return the whole table read back.
+
+        With the key column ``by``, a large table is stored in buckets. ``df``
+        may then hold the rows of some ``buckets`` only; the others stay as they are.
+        """
+        old = self.tables().get(table, {})
+        path = self.next_version(table)
+        version = path.rpartition("/")[2]
+        state = {"schema": df.schema.jsonValue(), "versions": [*old.get("versions", []), int(version[2:])]}
+        count = old["buckets"] if buckets is not None else self.bucket_count(table) if by else 1
+        if count > 1:
+            rows = df.withColumn(BUCKET, bucket_of(by, count)).hint("rebalance", BUCKET)
+            order = [BUCKET] if cluster_by is None else [BUCKET, cluster_by]
+            rows.sortWithinPartitions(*order).write.partitionBy(BUCKET).parquet(path)
+            kept = [name for name in old["folders"] if int(name.rpartition("=")[2]) not in buckets] if buckets is not None else []
+            written = [f"{version}/{name}" for name in list_dir(self.spark, path) if name.startswith(f"{BUCKET}=")]
+            state |= {"by": by, "buckets": count, "folders": kept + sorted(written)}
+        else:
+            clustered(df, cluster_by).write.parquet(path)
+            state |= {"folders": [version]}
+        self.commit({table: state})
+        return self.read(table)
+
+    def bucket_count(self, table: str) -> int:
+        current = self.read(table)
+        return 1 if current is None else 1 + current.count() // self.bucket_rows
+
+    def next_version(self, table: str) -> str:
+        """Folder of the next version. A number is never used again, not even that of a broken write."""
+        numbers = [int(m.group(1)) for m in map(_VERSION.match, list_dir(self.spark, f"{self.root}/{table}")) if m]
+        return f"{self.root}/{table}/v={max(numbers, default=0) + 1}"
+
+    def adopt(self, table: str, path: str, schema: T.StructType) -> None:
+        """Make a folder that ``next_version`` named, and that another writer has filled, the table's version."""
+        version = path.rpartition("/")[2]
+        self.commit({table: {"schema": schema.jsonValue(), "versions": [*self.versions(table), int(version[2:])], "folders": [version]}})
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (the ledger, the quarantine)."""
-        df.write.mode("append").parquet(f"{self.root}/{table}")
+        old = self.tables().get(table, {"folders": []})
+        path = self.next_version(table)
+        if len(old["folders"]) >= APPENDED:  # keeps the number of folders small
+            df, old = self.read(table).unionByName(df), {"folders": []}
+        df.write.parquet(path)
+        self.commit({table: {"schema": df.schema.jsonValue(), "folders": [*old["folders"], path.rpartition("/")[2]]}})
 
     def read_appended(self, table: str) -> DataFrame | None:
-        path = f"{self.root}/{table}"
-        if not list_dir(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
+        return self.read(table)
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int").alias(BUCKET)

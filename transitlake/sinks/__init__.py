@@ -88,10 +88,12 @@ def compact_table(df: DataFrame, path: str, distribution: str | None, target_row
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def refresh_statistics(spark: SparkSession, name: str, path: str) -> None:
+def refresh_statistics(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
     """Register ``path`` as table ``name`` and compute its table and column statistics."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 

@@ -100,6 +100,11 @@ def export_gtfs(departures: DataFrame, routes: DataFrame, stops: DataFrame, fold
         ),
     }
     for name, rows_of_file in files.items():
-        rows_of_file.write.csv(f"{folder}/{name}.txt", header=True)
-    rows.where("reason IS NOT NULL").write.csv(f"{folder}/left_out", header=True)
+        write_csv(rows_of_file, f"{folder}/{name}.txt")
+    write_csv(rows.where("reason IS NOT NULL"), f"{folder}/left_out")
     return times.drop("mode")
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """CSV as other tools read it: quotes inside a value are doubled, and its outer blanks stay."""
+    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
