@@ -61,10 +61,10 @@ def random_files(seed, files=4, n=40):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("block_ords", [4, 1 << 20])
-def test_stitching_equals_sequential_reading(spark, seed, block_ords):
+@pytest.mark.parametrize(("block_ords", "long_island"), [(4, 1000), (1 << 20, 1000), (4, 1), (1 << 20, 1)])
+def test_stitching_equals_sequential_reading(spark, seed, block_ords, long_island):
     rows = random_files(seed)
-    got = R.repair_lines(spark.createDataFrame(rows, SCHEMA), block_ords=block_ords).collect()
+    got = R.repair_lines(spark.createDataFrame(rows, SCHEMA), block_ords=block_ords, long_island=long_island).collect()
     by_file = {}
     for a, m, o, t in rows:
         by_file.setdefault((a, m), []).append((o, t))
@@ -133,3 +133,12 @@ def test_position_in_group_equals_row_number_with_a_hot_group(spark):
     got = position_in_group(df, ["g"], ["t", "i"], "pos")
     expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("t", "i")))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_one_over_long_line_does_not_gather_its_file(spark):
+    """All lines after a line of 700 characters are short; records then hold several lines each."""
+    rnd = random.Random(11)
+    lines = [(0, "z" * 700), *((k, "x" * rnd.randint(90, 110)) for k in range(1, 20_000))]
+    table = spark.createDataFrame([("a.zip", "m.dat", o, t) for o, t in lines], SCHEMA)
+    got = R.repair_lines(table, block_ords=1500).collect()
+    assert sorted(tuple(r)[2:] for r in got) == sequential_records(lines)

@@ -63,6 +63,24 @@ def running_max(
     return df.withColumn(out, F.greatest("_lmax", "_pmax")).drop("_v", "_lmax", "_pmax")
 
 
+def running_sum(
+    df: DataFrame,
+    file_cols: Sequence[str],
+    value: Column,
+    out: str,
+    order: str = "ord",
+    block_ords: int = BLOCK_ORDS,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows of the file up to and including this one."""
+    df = with_block(df.withColumn("_v", value), order, block_ords)
+    part = [*file_cols, BLK]
+    df = df.withColumn("_lsum", F.sum("_v").over(_block_window(file_cols, order).rowsBetween(_UNBOUNDED, _CURRENT)))
+    summary = df.groupBy(*part).agg(F.sum("_v").alias("_bsum"))
+    prior = F.coalesce(F.sum("_bsum").over(_summary_window(file_cols).rowsBetween(_UNBOUNDED, -1)), F.lit(0))
+    df = df.join(summary.select(*part, prior.alias("_psum")), part, "left")
+    return df.withColumn(out, F.col("_lsum") + F.col("_psum")).drop("_v", "_lsum", "_psum")
+
+
 def previous_values(
     df: DataFrame,
     file_cols: Sequence[str],

@@ -13,8 +13,10 @@ lines within each member file:
 A line as long as the running width always empties the buffer, so the buffer
 state only matters inside an *island*: a run of short lines plus the full line
 that closes it. Nearly all islands are a single full line, which becomes a
-``whole`` record without any grouping. Only the rare islands holding short
-lines are gathered and folded with a native ``aggregate``.
+``whole`` record without any grouping. The rare islands holding short lines are
+gathered and folded with a native ``aggregate``. One over-long line makes all
+later lines of its file short; such a long island is never gathered, but cut
+into its records by ``long_islands``.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions import is_blank
+from transitlake.operators.long_islands import record_starts
 from transitlake.operators.ordered import BLK, BLOCK_ORDS, previous_values, running_max, segments
+from transitlake.plans.store import materialize
 
 FILE = ("archive", "member")
 
@@ -33,6 +37,9 @@ FILE = ("archive", "member")
 WHOLE, STITCHED, OVERSHOOT, DANGLING = "whole", "stitched", "overshoot", "dangling"
 GOOD_STATUSES = (WHOLE, STITCHED)
 
+#: Lines from which an island is cut into records without gathering its lines.
+LONG_ISLAND = 1000
+
 _RECORD = "struct<first_ord:bigint,lines:int,status:string,text:string>"
 
 
@@ -92,6 +99,7 @@ def stitch_records(
     gap_width: int = 1,
     filler: str = " ",
     block_ords: int = BLOCK_ORDS,
+    long_island: int = LONG_ISLAND,
 ) -> DataFrame:
     """Rejoin records split by embedded line breaks.
 
@@ -104,7 +112,8 @@ def stitch_records(
     starts = ~F.col("has_prev") | F.col("prev__full")
     x = x.withColumn("_starts", starts)
     # An island starts after a full line; its id is the ord of its first line.
-    x = running_max(x, FILE, F.when(F.col("_starts"), F.col("ord")), "_island", block_ords=block_ords)
+    # The lines are kept at this point, since each kind of island is read from them.
+    x = materialize(running_max(x, FILE, F.when(F.col("_starts"), F.col("ord")), "_island", block_ords=block_ords))
 
     single = F.col("_full") & F.col("_starts")
     whole = x.filter(single).select(
@@ -114,9 +123,14 @@ def stitch_records(
         F.lit(WHOLE).alias("status"),
         "text",
     )
+    island = [*FILE, "_island"]
+    short_lines = x.filter(~single)
+    long = short_lines.groupBy(*island).count().where(F.col("count") > long_island).select(*island)
+    if not long.isEmpty():
+        whole = whole.unionByName(cut_islands(materialize(short_lines.join(long, island)), gap_width, filler, block_ords))
+        short_lines = short_lines.join(long, island, "left_anti")
     islands = (
-        x.filter(~single)
-        .groupBy(*FILE, "_island")
+        short_lines.groupBy(*island)
         .agg(F.sort_array(F.collect_list(F.struct("ord", "length", "width", "text"))).alias("_lines"))
     )
     folded = islands.select(*FILE, F.explode(_fold_island(F.col("_lines"), gap_width, filler)).alias("r"))
@@ -124,15 +138,34 @@ def stitch_records(
     return whole.unionByName(folded)
 
 
+def cut_islands(lines: DataFrame, gap_width: int, filler: str, block_ords: int) -> DataFrame:
+    """The records of long islands; only the lines of one record meet in a group."""
+    island = [*FILE, "_island"]
+    lines = lines.select(*island, "ord", "length", "width", "text")
+    starts = record_starts(lines.drop("text"), island, gap_width, block_ords).withColumn("_first", F.col("ord"))
+    marked = running_max(materialize(lines.join(starts, [*island, "ord"], "left")), island, F.col("_first"), "first_ord", block_ords=block_ords)
+    records = marked.groupBy(*FILE, "first_ord").agg(
+        F.sort_array(F.collect_list(F.struct("ord", "text"))).alias("_lines"),
+        (F.sum("length") + gap_width * (F.count("*") - 1)).alias("_length"),
+        F.max("width").alias("_width"),
+    )
+    count, text = F.size("_lines"), F.col("_lines.text")
+    full = F.col("_length") == F.col("_width")
+    status = F.when(full & (count == 1), WHOLE).when(full, STITCHED).when(F.col("_length") > F.col("_width"), OVERSHOOT).otherwise(DANGLING)
+    joined = F.when(full, F.array_join(text, filler)).otherwise(F.array_join(text, "\n"))
+    return records.select(*FILE, "first_ord", count.alias("lines"), status.alias("status"), joined.alias("text"))
+
+
 def repair_lines(
     text_lines: DataFrame,
     gap_width: int = 1,
     filler: str = " ",
     block_ords: int = BLOCK_ORDS,
+    long_island: int = LONG_ISLAND,
 ) -> DataFrame:
     """Blank-line removal, running width and stitching in one plan."""
     kept = drop_blank_lines(text_lines)
-    return stitch_records(running_width(kept, block_ords), gap_width, filler, block_ords)
+    return stitch_records(running_width(kept, block_ords), gap_width, filler, block_ords, long_island)
 
 
 def good_records(records: DataFrame) -> DataFrame:
