@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from transitlake.llm import chat, neighbours, warc
+from transitlake.llm import chat, neighbours, queries, shards, warc
 
 
 @pytest.mark.parametrize("shard_rows", [1000, 90])
@@ -72,3 +72,32 @@ def test_chats_of_every_layout_read_back(spark):
     assert back[1].loss_text == tricky and back[1].formatted.count("<|im_end|>") == 3 and "[INST]" not in back[1].formatted
     assert [tuple(t) for t in back[3].turns] == [("system", "be brief"), ("user", "hello"), ("assistant", "")]
     assert back[4].turns is None and back[5].turns == []
+
+
+@pytest.mark.parametrize("scale", [1e-6, 1.0, 1e6])
+def test_neighbours_of_short_and_long_vectors(spark, scale):
+    """Exact at factor 1, and nearly so at the usual factor, also where short vectors lie among long ones."""
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(3000, 8)) * scale
+    points[::3] *= 1e-6
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    for factor, least in ((1.0, 1.0), (0.85, 0.9)):
+        found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), factor=factor, shard_rows=1500).collect()
+        right = 0
+        for query in range(0, 3000, 100):
+            away = np.sqrt(np.square(points - points[query]).sum(1))
+            away[query] = np.inf
+            right += len(set(np.argsort(away, kind="stable")[:10]) & {r.vec_id for r in found if r.query_id == query})
+        assert right >= least * 300
+
+
+def test_pages_with_very_large_ids(spark, tmp_path):
+    rows = [(253_402_300_800, "http://a.example/", "<p>one</p>"), (1 << 60, "http://a.example/", "<p>one</p>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.record_type, r.refers_to) for r in queries.archive_pages(spark, str(tmp_path)).collect()}
+    assert found == {rows[0][0]: ("response", None), rows[1][0]: ("revisit", rows[0][0])}
+
+
+def test_sharding_keeps_a_column_named_start(spark):
+    table = spark.createDataFrame([(1, 5), (2, 6)], "doc_id long, start int")
+    assert {(r.doc_id, r.start) for r in shards.assign_shards(table, 2, seed=1).collect()} == {(1, 5), (2, 6)}

@@ -117,10 +117,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     lines = lines.withColumn("before", F.array(*[F.coalesce(F.sum(words).over(before), F.lit(0)) for words in dealt])).checkpoint()
 
     placed = running_start(documents.withColumn("source_id", source_id), F.col("size"), [F.col("doc_id"), F.col("size")], ["source_id"], seed)
-    placed = placed.withColumn("__last", F.col("start") + F.greatest(F.col("size") - 1, F.lit(0)))
+    placed = placed.withColumn("__last", F.col("__start") + F.greatest(F.col("size") - 1, F.lit(0)))
     first, last = lines.alias("first"), lines.alias("last")
     on = lambda side, at: (F.col("d.source_id") == F.col(f"{side}.source_id")) & (F.floor(F.col(at) / block) == F.col(f"{side}.block"))
-    found = placed.alias("d").join(first, on("first", "d.start"), "left").join(last, on("last", "d.__last"), "left")
+    found = placed.alias("d").join(first, on("first", "d.__start"), "left").join(last, on("last", "d.__last"), "left")
 
     def up_to(side: str, at: Column, shard: int) -> Column:
         block_of = lambda name: F.col(f"{side}.{name}")
@@ -128,7 +128,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
         part = F.when(block_of("part") == shard, F.least(inside, block_of("words") % block_of("length"))).otherwise(0)
         return block_of("before")[shard] + block_of("whole")[shard] * inside + part
 
-    words = [up_to("last", F.col("d.__last") + 1, k) - up_to("first", F.col("d.start"), k) for k in range(shards)]
+    words = [up_to("last", F.col("d.__last") + 1, k) - up_to("first", F.col("d.__start"), k) for k in range(shards)]
     words = F.array(*[F.when(F.col("d.size") > 0, w).otherwise(0).cast("long") for w in words])
     found = found.select("d.doc_id", "d.source_id", "d.size", words.alias("shard_words"))
     found = found.withColumn("taken", F.aggregate("shard_words", F.lit(0).cast("long"), lambda a, b: a + b))

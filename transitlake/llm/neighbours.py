@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Rows of a leaf, compared with a query in one matrix product; smaller leaves cost more steps than they save distances.
 LEAF = 512
+#: Error allowed for in squared distances between vectors of length 1 at most.
+SLACK = 1e-11
 
 
 class VantageTree:
@@ -53,8 +55,16 @@ class VantageTree:
         def visit(node: int, active: np.ndarray) -> None:
             centre, bounds, below = self.nodes[node]
             if centre is None:
-                reach = distances(queries[active], self.points[below])
-                reach[query_ids[active][:, None] == ids[below][None]] = np.inf
+                squares = squared_distances(queries[active], self.points[below])
+                squares[query_ids[active][:, None] == ids[below][None]] = np.inf
+                limit = np.square(best[active, -1])
+                if len(below) > k:
+                    limit = np.minimum(limit, np.partition(squares, k - 1, axis=1)[:, k - 1])
+                asking, near = np.nonzero(squares <= limit[:, None] + SLACK)
+                reach = np.full(squares.shape, np.inf)
+                real = np.isfinite(squares[asking, near])
+                asking, near = asking[real], near[real]
+                reach[asking, near] = np.sqrt(np.square(queries[active][asking] - self.points[below][near]).sum(1))
                 closer = reach <= best[active, -1:]  # ties too: the smaller id may win
                 active, reach = active[closer.any(1)], reach[closer.any(1)]
                 every = np.concatenate([best[active], reach], 1)
@@ -77,22 +87,20 @@ class VantageTree:
 
         if len(queries) and len(ids):
             visit(self.root, np.arange(len(queries)))
-        place = np.searchsorted(ids, found)
-        for column in range(k):
-            real = np.flatnonzero(np.isfinite(best[:, column]))
-            best[real, column] = np.sqrt(np.square(queries[real] - self.points[place[real, column]]).sum(1))
         return best, found
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distance of every row of ``a`` to every row of ``b``.
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance of every row of ``a`` to every row of ``b``, from one matrix product.
 
-    From one matrix product, rounded so that equal rows get equal distances.
-    Good for the search; the scores of the rows found are taken from the
-    differences themselves.
+    Off by less than ``SLACK`` for vectors of length 1 at most. What is closer
+    than that is settled on the differences themselves.
     """
-    squares = np.square(a).sum(1)[:, None] + np.square(b).sum(1) - 2 * (a @ b.T)
-    return np.sqrt(np.maximum(np.round(squares, 11), 0))
+    return np.maximum(np.square(a).sum(1)[:, None] + np.square(b).sum(1) - 2 * (a @ b.T), 0)
+
+
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.sqrt(squared_distances(a, b))
 
 
 def usable(vector: str) -> Column:
@@ -128,8 +136,11 @@ def nearest_neighbours(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
         stored, wanted = stored.sort_values("vec_id"), wanted.sort_values("vec_id")
         ids, query_ids = stored["vec_id"].to_numpy(), wanted["vec_id"].to_numpy()
-        best, found = VantageTree(np.stack(stored["embedding"])).search(np.stack(wanted["embedding"]), query_ids, ids, k, factor)
-        real = np.isfinite(best)
+        points, asked = np.stack(stored["embedding"]), np.stack(wanted["embedding"])
+        # a power of two changes no digit; after it no vector is longer than 1
+        unit = 2.0 ** np.ceil(np.log2(max(np.abs(points).max(), np.abs(asked).max())) + np.log2(points.shape[1]) / 2)
+        best, found = VantageTree(points / unit).search(asked / unit, query_ids, ids, k, factor)
+        best, real = best * unit, np.isfinite(best)
         return pd.DataFrame({"query_id": np.repeat(query_ids, k)[real.ravel()], "vec_id": found[real], "score": best[real]})
 
     keys = ["length", "shard", "block"]

@@ -10,7 +10,7 @@ BUCKETS = 4096
 
 
 def running_start(rows: DataFrame, amount: Column, order: list[Column], keys: list[str] = (), seed: int = 0) -> DataFrame:
-    """Add ``start``: the sum of ``amount`` over all rows that come before in a seeded order, per ``keys``.
+    """Add ``__start``: the sum of ``amount`` over all rows that come before in a seeded order, per ``keys``.
 
     The order is that of a hash of ``order``, then ``order`` itself, so it does
     not depend on how Spark split the rows. Rows equal in ``order`` must be
@@ -25,5 +25,5 @@ def running_start(rows: DataFrame, amount: Column, order: list[Column], keys: li
     offsets = totals.select("__key", "__bucket", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__key", "__bucket").orderBy("__hash", *order).rowsBetween(Window.unboundedPreceding, -1)
     numbered = marked.withColumn("__within", F.coalesce(F.sum("__amount").over(within), F.lit(0)))
-    found = numbered.join(offsets, ["__key", "__bucket"]).withColumn("start", (F.col("__offset") + F.col("__within")).cast("long"))
-    return found.select(*rows.columns, "start")
+    found = numbered.join(offsets, ["__key", "__bucket"]).withColumn("__start", (F.col("__offset") + F.col("__within")).cast("long"))
+    return found.select(*rows.columns, "__start")

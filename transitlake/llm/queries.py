@@ -83,11 +83,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives in the shared folder and list its capture as read back.
 
     The pages carry no capture time; their ids rise in crawl order, so each
-    counts as taken that many seconds after the start of the epoch.
+    counts as taken that many seconds after the start of the epoch (from the
+    start again every 2 ** 31 pages, so that any id gives a date).
     """
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     archives = f"{work_root(spark)}/archives-{uuid.uuid4()}"
-    captures = pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds("page_id").alias("captured"), F.col("html").alias("payload"))
+    captures = pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 31))).alias("captured"), F.col("html").alias("payload"))
     warc.write_archives(captures, archives)
     found = warc.read_index(spark, archives)
     return found.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")

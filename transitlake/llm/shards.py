@@ -59,7 +59,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     total = kept.count()
     placed = running_start(copies, F.col("__copies"), [F.col(f"`{c}`") for c in kept.columns], seed=seed)
     each = placed.withColumn("__copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1)))
-    numbered = each.withColumn("row_number", F.col("start") + F.col("__copy"))
+    numbered = each.withColumn("row_number", F.col("__start") + F.col("__copy"))
     moved = numbered.withColumn("__place", permute(F.col("row_number"), total, seed))
     checked = F.when(F.col("__place") < total, F.col("__place")).otherwise(F.raise_error(F.lit("cycle walking ended outside the range; choose another seed")))
     moved = moved.withColumn("__place", checked)
