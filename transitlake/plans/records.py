@@ -17,7 +17,7 @@ from transitlake.functions.reproject import reproject_points
 from transitlake.layouts import GEOMETRY, Layout
 from transitlake.operators import decode as D
 from transitlake.operators import repair as R
-from transitlake.plans.store import materialize
+from transitlake.plans.store import materialize, new_run_folder
 from transitlake.sources.tables import decode_lines, select_archives, select_members
 
 
@@ -31,12 +31,17 @@ def member_records(
 ) -> DataFrame:
     """Repaired records (archive, member, first_ord, lines, status, text) of the given members.
 
-    With ``checkpoint`` the records are materialized once, so the several
-    branches of an import (loads, tombstones, rejects) share them.
+    With ``checkpoint`` the records are written once, in a folder for each
+    member, so that every branch of an import (loads, tombstones, rejects of a
+    table) reads the records of its own member only.
     """
     selected = select_archives(select_members(lines, members), archives)
     records = R.repair_lines(decode_lines(selected), gap_width, filler)
-    return materialize(records) if checkpoint else records
+    if not checkpoint:
+        return records
+    path = new_run_folder(records.sparkSession, "records")
+    records.hint("rebalance", "member").write.partitionBy("member").parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
 def layout_records(
