@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -123,3 +124,27 @@ def test_gtfs_feed_is_whole(spark, small_dir, scratch):
     trips = times.select("trip_id", *service.timetable.ROUTE_KEY, "day_type", "departure_id", "extra_departure").distinct()
     assert trips.count() == trips.select("trip_id").distinct().count() == file("trips.txt").count()
     assert all(list(row)[1:8].count("1") == 1 for row in file("calendar.txt").collect())
+
+
+def test_walking_transfers_match_all_pairs(spark):
+    """Crowded stops, two at one place, stops across the date line and near the pole."""
+    draw = random.Random(4)
+    places = [(60.17 + draw.random() / 100, 24.94 + draw.random() / 50) for _ in range(60)]
+    places += [places[0], (-17.0, 179.9995), (-17.0, -179.9995), (89.9995, 10.0), (89.9995, -170.0), (None, 24.9)]
+    stops = spark.createDataFrame([(f"{k:02}", *place) for k, place in enumerate(places)], "stop_id string, lat double, lon double")
+    found = {(int(r.from_stop_id), int(r.to_stop_id)): r.distance_m for r in access.walking_transfers(stops, 300).collect()}
+
+    def distance(a, b):
+        """Metres on a sphere of the mean radius, good to half a percent."""
+        (p, x), (q, y) = ([math.radians(v) for v in places[k]] for k in (a, b))
+        half = math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((x - y) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(math.sqrt(half))
+
+    for a in range(len(places) - 1):
+        for b in range(len(places) - 1):
+            metres = distance(a, b)
+            if a != b and metres < 297:
+                assert found[a, b] == pytest.approx(metres, rel=0.01, abs=1) and found[a, b] == found[b, a]
+            elif a == b or metres > 303:
+                assert (a, b) not in found
+    assert found[0, 60] == 0 and len(places) - 1 not in {stop for pair in found for stop in pair}

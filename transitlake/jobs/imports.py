@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from transitlake import layouts as L
 from transitlake.jobs.common import Inputs, default_clock
 from transitlake.operators.diff import table_diff
-from transitlake.plans.imports import import_tables
+from transitlake.operators.merge import value_history
+from transitlake.plans.imports import import_tables, table_changes, value_columns
 
 
 def run_import(
@@ -141,3 +142,12 @@ def table_version_diff(
     new = run_import(spark, sf_dir, layout, archives, as_of, now)
     columns = [c for c in layout.names if c not in layout.key and c in old.columns and c in new.columns]
     return table_diff(old, new, layout.key, columns)
+
+
+def departure_history(spark: SparkSession, sf_dir: str, archives=None, as_of=None) -> DataFrame:
+    """Every departure with all values it ever had, and from which archive to which they held."""
+    inputs, layout = Inputs(spark, sf_dir), L.DEPARTURE
+    names = inputs.archives(archives)
+    as_of, _ = default_clock(names, as_of)
+    changes = table_changes(inputs.lines(), layout, names, as_of)
+    return value_history(inputs.table("departures"), changes.loads, changes.tombstones, layout.key, value_columns(layout))

@@ -47,6 +47,11 @@ def feed_import_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return G.feed_import_health(read_table(spark, sf_dir, "export_listing"), _ledger(spark, sf_dir))
 
 
+def passed_over_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listed archives with their first import and the newer archive that was imported before them, if any."""
+    return G.passed_over_exports(read_table(spark, sf_dir, "export_listing"), read_table(spark, sf_dir, "import_log"))
+
+
 def retry_unfinished_imports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feeds whose latest import never finished, with the archive to retry."""
     return G.retry_unfinished(_ledger(spark, sf_dir))
@@ -175,6 +180,24 @@ WITH {LEDGER_FOLD_SQL}, {LATEST_SQL}
 SELECT feed, filename, import_start FROM latest WHERE import_end IS NULL
 """
 
+PASSED_OVER_EXPORTS_SQL = """
+WITH done AS (
+  SELECT feed, filename AS name, min(ts) AS imported_at FROM import_log WHERE event = 'succeeded' GROUP BY feed, filename
+),
+listed AS (SELECT feed, name, min(modified) AS modified FROM export_listing WHERE name LIKE '%.zip' GROUP BY feed, name),
+newer AS (
+  SELECT l.feed, l.name, d.name AS other, d.imported_at FROM listed l
+  JOIN done d ON d.feed = l.feed AND d.name > l.name AND d.name LIKE '%.zip'
+  QUALIFY row_number() OVER (PARTITION BY l.feed, l.name ORDER BY d.imported_at, d.name) = 1
+)
+SELECT l.feed, l.name, l.modified, d.imported_at,
+       CAST(floor((epoch_us(d.imported_at) - epoch_us(l.modified)) / 1000000) AS BIGINT) AS wait_seconds,
+       CASE WHEN d.imported_at IS NULL OR n.imported_at < d.imported_at THEN n.other END AS overtaken_by
+FROM listed l
+LEFT JOIN done d ON d.feed = l.feed AND d.name = l.name
+LEFT JOIN newer n ON n.feed = l.feed AND n.name = l.name
+"""
+
 LEDGER_SQL = {
     "ledger_state": LEDGER_STATE_SQL,
     "ledger_state_stream": LEDGER_STATE_SQL,
@@ -184,5 +207,6 @@ LEDGER_SQL = {
     "classify_imports": CLASSIFY_IMPORTS_SQL,
     "pending_exports": PENDING_EXPORTS_SQL,
     "feed_import_health": FEED_IMPORT_HEALTH_SQL,
+    "passed_over_exports": PASSED_OVER_EXPORTS_SQL,
     "retry_unfinished_imports": RETRY_UNFINISHED_IMPORTS_SQL,
 }

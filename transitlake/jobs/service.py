@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.jobs.imports import import_exception_days_calendar, import_replacement_days_calendar, import_route_geometry
 from transitlake.jobs.network import MODE_CASE_SQL, NETWORK_DATE
-from transitlake.operators import access, timetable
+from transitlake.operators import access, fleet, timetable
 from transitlake.plans.store import new_run_folder
 from transitlake.sinks.gtfs import export_gtfs
 from transitlake.sources.tables import read_table
@@ -56,6 +56,16 @@ def stop_distance_to_route_line(spark: SparkSession, sf_dir: str) -> DataFrame:
     return access.stop_offsets(read_table(spark, sf_dir, "route_segments"), read_table(spark, sf_dir, "stops"), lines)
 
 
+def peak_vehicles_per_operator(spark: SparkSession, sf_dir: str, date=NETWORK_DATE) -> DataFrame:
+    """How many vehicles each operator has on the road at its busiest minute of each day type."""
+    return fleet.peak_vehicles(read_table(spark, sf_dir, "departures"), read_table(spark, sf_dir, "route_segments"), date)
+
+
+def walking_transfers(spark: SparkSession, sf_dir: str, max_m: float = 300) -> DataFrame:
+    """Pairs of stops within walking distance of each other."""
+    return access.walking_transfers(read_table(spark, sf_dir, "stops"), max_m)
+
+
 def export_gtfs_feed(spark: SparkSession, sf_dir: str, folder: str | None = None, agency: dict[str, str] = AGENCY) -> DataFrame:
     """Publish the stored timetable as a GTFS feed and return its stop times."""
     tables = [read_table(spark, sf_dir, name) for name in ("departures", "routes", "stops")]
@@ -98,4 +108,33 @@ UNION ALL
 SELECT *, 'removed' FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
 """
 
-SERVICE_SQL = {"route_history": ROUTE_HISTORY_SQL, "timetable_changes": TIMETABLE_CHANGES_SQL}
+#: Counts the trips under way in every single minute.
+PEAK_VEHICLES_SQL = f"""
+WITH stops AS (
+  SELECT DISTINCT ON (route_id, direction, date_begin, date_end, stop_index) *,
+         min(stop_index) OVER (PARTITION BY route_id, direction, date_begin, date_end) AS first_index
+  FROM route_segments
+),
+rides AS (
+  SELECT route_id, direction, date_begin, date_end, any_value(stop_id) FILTER (WHERE stop_index = first_index) AS stop_id,
+         coalesce(sum(greatest(duration, 0)) FILTER (WHERE stop_index > first_index), 0) AS ride
+  FROM stops GROUP BY ALL
+),
+trips AS (
+  SELECT operator_id, day_type, hours * 60 + minutes + CASE WHEN is_next_day THEN 1440 ELSE 0 END AS begins, ride
+  FROM departures JOIN rides USING (route_id, direction, date_begin, date_end, stop_id)
+  WHERE DATE '{NETWORK_DATE}' BETWEEN date_begin AND date_end
+),
+minutes AS (SELECT operator_id, day_type, unnest(generate_series(begins, CAST(begins + ride AS BIGINT))) AS minute FROM trips),
+busy AS (SELECT operator_id, day_type, minute, count(*) AS n FROM minutes GROUP BY ALL)
+SELECT t.operator_id, t.day_type, t.trips, b.n AS peak_vehicles, CAST(b.minute AS INTEGER) AS peak_minute
+FROM (SELECT operator_id, day_type, count(*) AS trips FROM trips GROUP BY ALL) t
+JOIN busy b ON b.operator_id IS NOT DISTINCT FROM t.operator_id AND b.day_type = t.day_type
+QUALIFY row_number() OVER (PARTITION BY t.operator_id, t.day_type ORDER BY b.n DESC, b.minute) = 1
+"""
+
+SERVICE_SQL = {
+    "route_history": ROUTE_HISTORY_SQL,
+    "timetable_changes": TIMETABLE_CHANGES_SQL,
+    "peak_vehicles_per_operator": PEAK_VEHICLES_SQL,
+}

@@ -1,7 +1,9 @@
-"""How well stops are connected: shortest rides to each transport mode, distance to the route's line."""
+"""How well stops are connected: shortest rides to each transport mode, distance to the route's line, walks between stops."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +97,36 @@ def stop_offsets(segments: DataFrame, stops: DataFrame, lines: DataFrame) -> Dat
     return placed.join(lines.select(*ROUTE_KEY, "geom"), list(ROUTE_KEY)).select(
         *ROUTE_KEY, "stop_index", "stop_id", offset.alias("offset_m")
     )
+
+
+#: Half axes of the WGS84 ellipsoid in metres.
+EQUATOR, POLE = 6378137.0, 6356752.314245
+#: A cube of space and half of the 26 around it: of two neighbours, one has the other in its half.
+HALF_AROUND = [(0, 0, 0), *(step for step in itertools.product((-1, 0, 1), repeat=3) if step > (0, 0, 0))]
+
+
+def walking_transfers(stops: DataFrame, max_m: float) -> DataFrame:
+    """Ordered pairs of different stops at most ``max_m`` metres apart, with their distance.
+
+    Stops are placed in space, where cubes with an edge of ``max_m`` keep a stop
+    and all within reach of it in neighbouring cubes, anywhere on earth. Only
+    stops of neighbouring cubes are compared, each pair once. Stops without a
+    position have no pairs.
+    """
+    lon, lat = F.radians(F.col("lon").cast("double")), F.radians(F.col("lat").cast("double"))
+    across = EQUATOR**2 / F.sqrt((EQUATOR * F.cos(lat)) ** 2 + (POLE * F.sin(lat)) ** 2)
+    up = across * (POLE / EQUATOR) ** 2 * F.sin(lat)
+    axes = {"x": across * F.cos(lat) * F.cos(lon), "y": across * F.cos(lat) * F.sin(lon), "z": up}
+    placed = stops.dropDuplicates(["stop_id"]).select("stop_id", *[place.alias(axis) for axis, place in axes.items()]).where("x + y + z IS NOT NULL")
+    edge = max(float(max_m), 1.0)
+    cubes = {axis: F.floor(F.col(axis) / edge) for axis in axes}
+    own = placed.select(F.struct("stop_id", *axes).alias("a"), *[cube.alias(f"c{axis}") for axis, cube in cubes.items()])
+    steps = F.array(*[F.struct(*[F.lit(step).alias(axis) for axis, step in zip(axes, around)], F.lit(around == (0, 0, 0)).alias("same")) for around in HALF_AROUND])
+    others = placed.select(F.struct("stop_id", *axes).alias("b"), *[cube.alias(f"o{axis}") for axis, cube in cubes.items()], F.explode(steps).alias("step"))
+    others = others.select("b", "step.same", *[(F.col(f"o{axis}") + F.col(f"step.{axis}")).alias(f"c{axis}") for axis in axes])
+    chord = F.sqrt(sum(((F.col(f"a.{axis}") - F.col(f"b.{axis}")) ** 2 for axis in axes), F.lit(0.0)))
+    distance = 2 * EQUATOR * F.asin(F.least(chord / (2 * EQUATOR), F.lit(1.0)))
+    near = own.join(others, [f"c{axis}" for axis in axes]).where(~F.col("same") | (F.col("a.stop_id") < F.col("b.stop_id")))
+    near = near.withColumn("distance_m", distance).where(F.col("distance_m") <= max_m)
+    ways = F.array(*[F.struct(F.col(f"{s}.stop_id").alias("from_stop_id"), F.col(f"{t}.stop_id").alias("to_stop_id")) for s, t in ("ab", "ba")])
+    return near.select(F.explode(ways).alias("way"), "distance_m").select("way.*", "distance_m")

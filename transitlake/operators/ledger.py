@@ -177,3 +177,29 @@ def feed_import_health(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def retry_unfinished(ledger: DataFrame) -> DataFrame:
     """Feeds whose latest import never finished, with the archive to retry."""
     return latest_import(ledger).filter(F.col("import_end").isNull()).select("feed", "filename", "import_start")
+
+
+def passed_over_exports(listing: DataFrame, events: DataFrame) -> DataFrame:
+    """When each listed archive was imported, how long it waited, and which newer archive was imported before it.
+
+    ``overtaken_by`` names the first imported of the feed's greater archive
+    names, if that happened before the archive's own first import. Removals in
+    such an archive may be missing from the tables. The window has one row for
+    each archive of a feed, however many events there are.
+    """
+    done = events.where(F.col("event") == SUCCEEDED).groupBy("feed", F.col("filename").alias("name")).agg(F.min("ts").alias("imported_at"))
+    listed = listing.groupBy("feed", "name").agg(F.min("modified").alias("modified"))
+    archives = listed.join(done, ["feed", "name"], "full").where(F.col("name").endswith(".zip"))
+    greater = Window.partitionBy("feed").orderBy(F.desc("name")).rowsBetween(Window.unboundedPreceding, -1)
+    imported = F.when(F.col("imported_at").isNotNull(), F.struct("imported_at", "name"))
+    first = archives.withColumn("first", F.min(imported).over(greater)).where("modified IS NOT NULL")
+    waited = F.unix_micros("imported_at") - F.unix_micros("modified")
+    overtaken = F.col("imported_at").isNull() | (F.col("first.imported_at") < F.col("imported_at"))
+    return first.select(
+        "feed",
+        "name",
+        "modified",
+        "imported_at",
+        ((waited - F.pmod(waited, F.lit(1_000_000))) / 1_000_000).cast("long").alias("wait_seconds"),
+        F.when(overtaken, F.col("first.name")).alias("overtaken_by"),
+    )

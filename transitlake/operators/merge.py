@@ -181,3 +181,25 @@ def change_history(
         (F.col("l") & ~mid).alias("inserted"),
         (F.col("l") & mid).alias("updated"),
     )
+
+
+def value_history(
+    store: DataFrame, loads: DataFrame, tombstones: DataFrame, keys: Sequence[str], cols: Sequence[str]
+) -> DataFrame:
+    """Every set of values that each key ever had, and from which archive to which it held.
+
+    The table is followed from its stored state through each archive in name
+    order. ``version`` numbers the spans of a key; ``known_from`` is null for
+    values that were stored, ``known_to`` for those that still hold. An archive
+    that removes a key and loads equal values again doesn't end a span. A key
+    has at most one event for each archive, so no window grows with the table.
+    """
+    values = [c for c in cols if c not in keys]
+    events = change_events(loads, tombstones, keys, cols, store)
+    events = events.groupBy(*keys, "archive").agg(F.max_by(F.struct("row"), "phase")["row"].alias("row"))
+    stored = store.select(*keys, F.lit(None).cast("string").alias("archive"), F.struct(*cols).alias("row"))
+    in_order = Window.partitionBy(*keys).orderBy("archive")
+    states = stored.unionByName(events).withColumn("before", F.lag("row").over(in_order))
+    changes = states.where(~F.col("row").eqNullSafe(F.col("before"))).withColumn("known_to", F.lead("archive").over(in_order))
+    spans = changes.where("row IS NOT NULL").withColumn("version", F.row_number().over(in_order))
+    return spans.select(*keys, "version", F.col("archive").alias("known_from"), "known_to", *[F.col("row")[c].alias(c) for c in values])
