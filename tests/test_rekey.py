@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from transitlake.jobs import sinks
 from transitlake.operators.migrate import rekey_table
-from transitlake.operators.network import SEGMENT_KEY
 from transitlake.plans.store import TableStore
 
 SCHEMA = "a string, b int, value string, date_imported int"
@@ -31,11 +32,14 @@ def test_rekeyed_rows_match_dictionaries(spark):
     assert kept.exceptAll(rekey_table(kept, ["a", "b"]).where("reason IS NULL").drop("reason")).isEmpty()
 
 
-def test_rekeyed_segments_are_stored_with_their_rejects(spark, odd_dir, scratch):
-    found = sinks.rekey_route_segments(spark, odd_dir, root=scratch)
+def test_rekeyed_segments_are_stored_with_their_rejects(spark, small_dir, scratch):
+    """Made up for the test: copies imported later, and rows that contradict a stored one."""
+    stored = spark.read.parquet(f"{small_dir}/route_segments.parquet")
+    copies = stored.where("stop_index = 1").withColumn("date_imported", F.lit("2030-01-01").cast("timestamp"))
+    others = stored.where("stop_index = 2").withColumn("stop_id", F.lit("0000000"))
+    found = sinks.rekey_route_segments(stored.unionByName(copies).unionByName(others), scratch)
     store = TableStore(spark, scratch)
-    kept, rejected = store.read("route_segments"), store.read("_rejected_route_segments")
-    assert found.columns == [*spark.read.parquet(f"{odd_dir}/route_segments.parquet").columns, "reason"]
-    assert kept.count() == kept.select(*SEGMENT_KEY).distinct().count() > 0
-    assert kept.count() + rejected.count() == found.count()
-    assert not rejected.isEmpty() and rejected.join(kept, list(SEGMENT_KEY), "left_semi").isEmpty()
+    kept, rejected = store.read("route_segments"), store.read_appended("_rejected_route_segments")
+    assert found.columns == [*stored.columns, "reason"]
+    assert kept.exceptAll(stored.where("stop_index <> 2")).isEmpty() and kept.count() == stored.where("stop_index <> 2").count()
+    assert rejected.count() == 2 * others.count() > 0 and found.count() == kept.count() + rejected.count()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.jobs.imports import import_exception_days_calendar, import_replacement_days_calendar, import_route_geometry
 from transitlake.jobs.network import MODE_CASE_SQL, NETWORK_DATE
-from transitlake.operators import access, fleet, timetable
+from transitlake.operators import access, fleet, journeys, timetable
 from transitlake.plans.store import new_run_folder
 from transitlake.sinks.gtfs import export_gtfs
 from transitlake.sources.tables import read_table
@@ -17,6 +17,8 @@ from transitlake.sources.tables import read_table
 NEXT_TIMETABLE_DATE = dt.date(2025, 8, 18)
 #: First and last day of the service summary.
 SERVICE_DAYS = (dt.date(2025, 6, 1), dt.date(2025, 6, 30))
+#: When travellers set out, in minutes after midnight.
+START_MINUTE = 8 * 60
 #: Fields of the feed's agency file. Set them to those of the publishing agency.
 AGENCY = {
     "agency_id": "transit",
@@ -66,6 +68,12 @@ def walking_transfers(spark: SparkSession, sf_dir: str, max_m: float = 300) -> D
     return access.walking_transfers(read_table(spark, sf_dir, "stops"), max_m)
 
 
+def travel_times_from_terminals(spark: SparkSession, sf_dir: str, date=NETWORK_DATE, start_minute: int = START_MINUTE) -> DataFrame:
+    """How early a traveller from each terminal can be at every stop, changes included."""
+    tables = [read_table(spark, sf_dir, name) for name in ("departures", "route_segments", "stops")]
+    return journeys.earliest_arrivals(*tables, date, start_minute)
+
+
 def export_gtfs_feed(spark: SparkSession, sf_dir: str, folder: str | None = None, agency: dict[str, str] = AGENCY) -> DataFrame:
     """Publish the stored timetable as a GTFS feed and return its stop times."""
     tables = [read_table(spark, sf_dir, name) for name in ("departures", "routes", "stops")]
