@@ -42,6 +42,16 @@ def test_language_sample_has_each_text_once(spark):
     assert len(windows) == len({w.tobytes() for w in windows}) == 10
 
 
+def test_language_sample_does_not_depend_on_partitions(spark):
+    rnd = random.Random(2)
+    rows = [(" ".join(rnd.choice(["lorem", "ipsum", "dolor", "sit"]) for _ in range(rnd.randrange(1, 300))), rnd.choice(["xx", "yy"])) for _ in range(60)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    first, second = (language.training_windows(table.repartition(n), 20, 3, 7) for n in (1, 5))
+    assert np.array_equal(first[0], second[0]) and np.array_equal(first[1], second[1])
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        language.training_windows(table, 20, 3, 7, most_languages=1)
+
+
 def test_language_without_labels(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     network = language.train_language_network(empty)
@@ -124,7 +134,50 @@ def test_leaks_in_any_order_of_passages(spark):
     swapped = " ".join(words[20:] + ["between"] + words[:20]).upper()
     texts = [swapped, ", ".join(words), " ".join(words[:20]), " ".join(sorted(words, key=lambda w: hashlib.md5(w.encode()).digest())), *ODD_TEXTS, "too short"]
     found = decontaminate.find_leaks(documents(spark, texts), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.covered_words) for r in found) == [(0, 1, 40), (1, 1, 40)]
+    assert sorted((r.doc_id, r.item_id, r.covered_words) for r in found) == [(0, 1, 40), (1, 1, 40), (len(texts) - 1, 2, 2)]
+
+
+def tiled_words(document, item, shortest):
+    """Marks the longest common run of free words again and again, comparing every pair of places."""
+    free_document, free_item, covered = [True] * len(document), [True] * len(item), 0
+    while True:
+        best = (shortest - 1, 0, 0)
+        for d in range(len(document)):
+            for i in range(len(item)):
+                n = 0
+                while d + n < len(document) and i + n < len(item) and document[d + n] == item[i + n] and free_document[d + n] and free_item[i + n]:
+                    n += 1
+                best = max(best, (n, -d, -i))
+        length, d, i = best[0], -best[1], -best[2]
+        if length < shortest:
+            return covered
+        free_document[d : d + length] = free_item[i : i + length] = [False] * length
+        covered += length
+
+
+def test_leaks_against_tiling_of_all_pairs(spark):
+    rnd = random.Random(6)
+    phrases = [[rnd.choice("abcdefgh") for _ in range(rnd.randrange(4, 9))] for _ in range(6)]
+    pick = lambda most: [word for _ in range(rnd.randrange(1, most)) for word in rnd.choice(phrases)]
+    items, texts = [pick(5) for _ in range(12)] + [["a", "b"], ["a"], []], [pick(7) for _ in range(40)] + [["a", "b"], ["b", "a", "b"], []]
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            covered = tiled_words(text, item, 5) if len(item) >= 5 else len(item) * (text == item)
+            if covered and covered >= 0.8 * len(item):
+                expected.add((doc_id, item_id, covered))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(documents(spark, [" ".join(text) for text in texts]), benchmark).collect()
+    assert len(expected) > 40 and {(r.doc_id, r.item_id, r.covered_words) for r in found} == expected
+
+
+def test_stock_phrase_brings_no_texts_together(spark):
+    text = lambda kind, k: " ".join([f"{kind}{k}x{n}" for n in range(9)] + ["which", "of", "these", "is", "true", "choose", "one"])
+    tables = [spark.createDataFrame([(k, text(kind, k)) for k in range(30)], f"{key} long, text string") for kind, key in (("d", "doc_id"), ("i", "item_id"))]
+    hits, items = (decontaminate.seed_rows(table, table.columns[0], 5) for table in tables)
+    items = items.withColumnsRenamed({"position": "item_position", "words": "item_words"})
+    assert hits.join(items, "seed").count() == 30 * 30 * 3
+    assert decontaminate.candidate_pairs(hits.drop("words"), items, 5, 0.8).isEmpty()
 
 
 def test_tiles_never_overlap():

@@ -20,25 +20,34 @@ def seed_rows(texts: DataFrame, key: str, shortest: int, known: np.ndarray | Non
     """``key``, ``position``, ``words`` and the running hash ``seed`` of every ``shortest`` consecutive words.
 
     Words are runs of letters and digits in lower case, so case, punctuation and
-    line breaks don't matter. With ``known``, a bit table, only seeds whose bit is set are returned.
+    line breaks don't matter. A text of fewer words is one seed as a whole. With ``known``, a bit table, only seeds whose bit is set are returned.
     """
 
+    def select(seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
+        if known is None:
+            return at
+        slot = (seeds[at] % np.uint64(FILTER_BITS)).astype(np.int64)
+        return at[known[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in utf8_chunks(batch.column("__lower")):
                 starts, lengths, firsts = word_spans(data, offsets, NO_LETTERS)
-                seeds = gram_hashes(hash_spans(data, starts, lengths), shortest)
-                at = np.arange(len(seeds))
-                if known is not None:
-                    slot = (seeds % np.uint64(FILTER_BITS)).astype(np.int64)
-                    at = at[known[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
-                rows = np.searchsorted(firsts, at, "right") - 1
-                whole = at + shortest <= firsts[rows + 1]  # a seed never reaches into the next text
-                at, rows = at[whole], rows[whole]
-                columns = [at - firsts[rows], np.diff(firsts)[rows], seeds[at].view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).take(pa.array(rows + first)), *(pa.array(c, pa.int64()) for c in columns)], [key, "position", "words", "seed"]
-                )
+                hashes, counts = hash_spans(data, starts, lengths), np.diff(firsts)
+                for size in (*np.intersect1d(counts, np.arange(1, shortest)), shortest):
+                    seeds = gram_hashes(hashes, size)
+                    if size < shortest:
+                        at = select(seeds, firsts[:-1][counts == size])
+                        rows = np.searchsorted(firsts, at, "right") - 1
+                    else:
+                        at = select(seeds, np.arange(len(seeds)))
+                        rows = np.searchsorted(firsts, at, "right") - 1
+                        whole = at + size <= firsts[rows + 1]  # a seed never reaches into the next text
+                        at, rows = at[whole], rows[whole]
+                    columns = [at - firsts[rows], counts[rows], seeds[at].view(np.int64)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(key).take(pa.array(rows + first)), *(pa.array(c, pa.int64()) for c in columns)], [key, "position", "words", "seed"]
+                    )
 
     source = texts.select(F.col(key).cast("long").alias(key), F.lower("text").alias("__lower"))
     return source.mapInArrow(cut, f"{key} long, position long, words long, seed long")
@@ -89,22 +98,49 @@ def tile(document: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[in
     return tiles
 
 
+def candidate_pairs(hits: DataFrame, items: DataFrame, shortest: int, coverage: float) -> DataFrame:
+    """``doc_id`` and ``item_id`` of all pairs that can reach ``coverage``, found by the rarest seeds of each item.
+
+    An item's most frequent seeds are left out as long as their words alone can't
+    cover enough of it: whoever holds the item then shares one of the others. So a
+    stock phrase of many items and many documents brings no pairs together.
+    """
+
+    def choose(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values(["count", "seed", "item_position"], ascending=[False, True, True])
+        words = int(found["item_words"].min())
+        size, covered, left_out = min(shortest, words), set(), 0
+        for position in found["item_position"]:
+            covered.update(range(position, position + size))
+            if len(covered) >= coverage * words:
+                break
+            left_out += 1
+        return found[["item_id", "seed"]].iloc[left_out:].drop_duplicates()
+
+    frequency = hits.groupBy("seed").count()
+    rare = items.join(frequency, "seed").groupBy("item_id").applyInPandas(choose, "item_id long, seed long")
+    return hits.select("doc_id", "seed").join(rare, "seed").select("doc_id", "item_id").distinct()
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, shortest: int = 5, coverage: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item whose words it holds, in any order of passages.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``. Returns ``doc_id``, ``item_id``, ``covered_words``,
     ``item_words`` and ``coverage`` where tiles of at least ``shortest`` words
-    cover at least ``coverage`` of the item. Null texts and items with fewer than ``shortest`` words match nothing. Rows that
-    repeat an id count as one text.
+    cover at least ``coverage`` of the item. An item of fewer words is held only by
+    documents that consist of just these words. Texts without words and null texts
+    match nothing. Rows that repeat an id count as one text.
     """
     items = seed_rows(benchmark, "item_id", shortest).withColumnsRenamed({"position": "item_position", "words": "item_words"}).checkpoint()
     known = seed_filter(items)
-    found = seed_rows(documents, "doc_id", shortest, known).drop("words").join(items, "seed").distinct().checkpoint()
+    hits = seed_rows(documents, "doc_id", shortest, known).drop("words").distinct().checkpoint()
+    candidates = candidate_pairs(hits, items, shortest, coverage)
+    found = candidates.join(items, "item_id").join(hits, ["doc_id", "seed"]).distinct().checkpoint()
 
     def cover(key: tuple, hits: pd.DataFrame) -> pd.DataFrame:
-        tiles = tile(hits["position"].to_numpy(), hits["item_position"].to_numpy(), shortest)
         words = int(hits["item_words"].max())
+        tiles = tile(hits["position"].to_numpy(), hits["item_position"].to_numpy(), min(shortest, words))
         covered = sum(length for _, _, length in tiles)
         return pd.DataFrame({"doc_id": [key[0]], "item_id": [key[1]], "covered_words": [covered], "item_words": [words], "coverage": [covered / words]})
 

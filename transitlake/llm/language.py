@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.text import utf8_chunks
+from transitlake.llm.text import hash_spans, mix, utf8_chunks
 
 WIDTHS = (2, 3, 4)
 WINDOW = 128
@@ -113,15 +113,18 @@ def gradients(net: ByteNetwork, windows: np.ndarray, labels: np.ndarray) -> list
     return [embedding, *filters, *biases, pooled.T @ delta, delta.sum(0)]
 
 
-def training_windows(labelled: DataFrame, per_language: int, windows_per_text: int, seed: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def training_windows(labelled: DataFrame, per_language: int, windows_per_text: int, seed: int, most_languages: int = 1000) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Windows at seeded places of about ``per_language`` different texts of each language.
 
-    Only the cut windows come to the driver: at most 1,000 languages (those with
-    the most different texts) times ``per_language`` times ``windows_per_text`` times 128 bytes.
+    Only the cut windows come to the driver: at most ``most_languages`` times
+    ``per_language`` times ``windows_per_text`` times 128 bytes. More languages
+    raise ``ValueError``; none is left out. Which windows are drawn depends on their bytes alone.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     different = usable.select("lang", F.xxhash64("text")).distinct()
-    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()}
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().limit(most_languages + 1).collect()}
+    if len(counts) > most_languages:
+        raise ValueError(f"more than {most_languages} languages in the labels: is this the right column?")
     if not counts:
         return np.zeros((0, WINDOW), np.uint8), np.zeros(0, int), []
     languages = sorted(counts)
@@ -129,12 +132,12 @@ def training_windows(labelled: DataFrame, per_language: int, windows_per_text: i
     picked = usable.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(seed)
         for batch in batches:
             for first, data, offsets in utf8_chunks(batch.column("text")):
                 windows, rows = cut_windows(data, offsets)
-                order = rng.permutation(len(rows))
-                order = order[np.argsort(rows[order], kind="stable")]
+                places = np.arange(len(rows)) * WINDOW
+                drawn = mix(hash_spans(np.ascontiguousarray(windows).ravel(), places, np.full(len(rows), WINDOW)) ^ np.uint64(seed))
+                order = np.lexsort((drawn, rows))
                 nth = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
                 kept = order[nth < windows_per_text]
                 names = batch.column("lang").take(pa.array(rows[kept] + first))
@@ -143,7 +146,7 @@ def training_windows(labelled: DataFrame, per_language: int, windows_per_text: i
     table = picked.select("lang", "text").distinct().mapInArrow(cut, "lang string, window binary").toArrow()
     windows = np.frombuffer(b"".join(table.column("window").to_pylist()), np.uint8).reshape(-1, WINDOW)
     names = np.array(table.column("lang").to_pylist(), dtype=object)
-    order = np.lexsort((*windows.T[:16], np.searchsorted(languages, names.astype(str))))  # the same however Spark split the rows
+    order = np.lexsort((*windows.T, np.searchsorted(languages, names.astype(str))))  # the same however Spark split the rows
     return windows[order], np.searchsorted(languages, names.astype(str))[order], languages
 
 
