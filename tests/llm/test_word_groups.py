@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from transitlake.llm import minhash, phrases, spelling
@@ -101,6 +102,16 @@ def test_collocations_count_every_frequent_phrase(spark, monkeypatch, slot_bytes
     assert sorted(map(tuple, found)) == sorted(expected_collocations(texts, 10, 50))
 
 
+def test_each_phrase_hash_reaches_one_slot_a_bounded_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 1000)
+    texts = spark.createDataFrame([(f"often w{k} " + "often " * 50, "aa") for k in range(100)], "text string, lang string").coalesce(1)
+    rows = phrases.slot_hashes(texts, 1, 10, 3).collect()
+    assert len(rows) == len({r.slot for r in rows}) <= 8
+    assert sum(len(phrases.unpack(r.hashes)) for r in rows) == 100 + 10
+    numbers = np.array([0, 0, 7, 1 << 31, (1 << 32) - 1], np.uint32)
+    assert phrases.unpack(phrases.pack(numbers)).tolist() == numbers.tolist()
+
+
 def test_collocation_scores_beyond_64_bits(spark):
     counts = spark.createDataFrame([("aa", 2, "x y", 5_000_000_000), ("aa", 1, "x", 5_000_000_001), ("aa", 1, "y", 5_000_000_000)], "lang string, size int, phrase string, n long")
     words = spark.createDataFrame([("aa", 10_000_000_001)], "lang string, n long")
