@@ -63,6 +63,19 @@ def test_near_duplicates_link_all_similar_sets(spark, monkeypatch, few, many, bl
     assert sorted(map(tuple, found)) == [(k, len(sets[k]), expected[k], expected[k] == k) for k in range(len(sets))]
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    """Sets of one bucket that have no other bucket in common, each with one near set and a passage that all share."""
+    for name, value in (("FEW", 1), ("MANY", 8)):
+        monkeypatch.setattr(minhash, name, value)
+    sets = {2 * k + side: [*range(50), *range(1000 * (k + 1), 1000 * (k + 1) + 40), -2 * k - side - 1] for k in range(30) for side in (0, 1)}
+    mixed = spark.createDataFrame([(v, 1, v, 0) for v in sets], "vertex long, key long, component long, low long")
+    sketches = spark.createDataFrame([(v, len(s), [0] * minhash.DIGEST) for v, s in sets.items()], "vertex long, n_shingles long, digest array<long>")
+    shingles = spark.createDataFrame(list(sets.items()), "vertex long, shingles array<long>")
+    groups = mixed.select("vertex", "component").limit(0)
+    found = minhash.cross_links(mixed, sketches, shingles, groups, 80).collect()
+    assert {tuple(sorted(pair)) for pair in found} == {(2 * k, 2 * k + 1) for k in range(30)}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicate_groups(empty).count() == 0
