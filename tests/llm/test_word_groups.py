@@ -5,9 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from transitlake.llm import minhash, phrases, spelling
@@ -84,6 +87,22 @@ def test_near_duplicates_of_odd_tables(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False), (None, 0, None, True), (2, 1, 2, True)]))
 
 
+def test_phrase_hashes_take_bounded_memory():
+    """A task over many texts holds little more than the hashes that it is about to hand on."""
+    words = np.array([f"w{k}" for k in range(50_000)])
+    texts = [" ".join(some) for some in np.random.default_rng(3).choice(words, (12_000, 400))]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    listed = phrases.slot_hashes(SimpleNamespace(mapInArrow=lambda task, schema: task), 3, 10, 2)
+    tracemalloc.start()
+    try:
+        found = sum(len(data) // 4 for out in listed(iter([batch])) for data in out.column("hashes").to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert 2 * 12_000 * 398 < found <= 3 * 12_000 * 400
+    assert peak < 150e6
+
+
 def expected_collocations(texts, least, cover):
     counts, words = defaultdict(Counter), Counter()
     for text, lang in texts:
