@@ -102,6 +102,12 @@ def test_distance_to_line(spark):
     assert found == pytest.approx([1109.4, 1109.4, west, north], rel=0.01)
 
 
+def test_distance_to_line_works_out_each_angle_once(spark):
+    """Metres of a degree take five cosines: once for a piece of the line, once for its nearest place."""
+    rows = spark.createDataFrame([], "lon double, lat double, geom array<struct<lon: double, lat: double>>")
+    assert str(access.distance_to_line(rows.lon, rows.lat, rows.geom)).lower().count("cos(") <= 10
+
+
 def test_gtfs_feed_is_whole(spark, small_dir, scratch):
     times = service.export_gtfs_feed(spark, small_dir, f"{scratch}/feed")
 

@@ -70,19 +70,32 @@ def distance_to_line(lon: Column, lat: Column, line: Column) -> Column:
     line of one point that point.
     """
 
-    def to_piece(piece: Column) -> Column:
+    def scaled(piece: Column) -> Column:
         a, b = piece["a"], piece["b"]
         sx, sy = degree_metres((lat + (a["lat"] + b["lat"]) / 2) / 2)
-        dx, dy = (b["lon"] - a["lon"]) * sx, (b["lat"] - a["lat"]) * sy
+        steps = (b["lon"] - a["lon"]).alias("lon_step"), (b["lat"] - a["lat"]).alias("lat_step")
+        return F.struct(a["lon"].alias("lon"), a["lat"].alias("lat"), *steps, sx.alias("sx"), sy.alias("sy"))
+
+    def nearest(piece: Column) -> Column:
+        sx, sy = piece["sx"], piece["sy"]
+        dx, dy = piece["lon_step"] * sx, piece["lat_step"] * sy
         length = dx * dx + dy * dy
-        share = ((lon - a["lon"]) * sx * dx + (lat - a["lat"]) * sy * dy) / F.when(length > 0, length)
+        share = ((lon - piece["lon"]) * sx * dx + (lat - piece["lat"]) * sy * dy) / F.when(length > 0, length)
         share = F.coalesce(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
-        near_lon, near_lat = a["lon"] + share * (b["lon"] - a["lon"]), a["lat"] + share * (b["lat"] - a["lat"])
-        mx, my = degree_metres((lat + near_lat) / 2)
-        return F.hypot((lon - near_lon) * mx, (lat - near_lat) * my)
+        return F.struct(*[piece[c] for c in ("lon", "lat", "lon_step", "lat_step")], share.alias("share"))
+
+    def place(piece: Column) -> Column:
+        return F.struct(*[(piece[c] + piece["share"] * piece[f"{c}_step"]).alias(c) for c in ("lon", "lat")])
+
+    def metres(near: Column) -> Column:
+        mx, my = degree_metres((lat + near["lat"]) / 2)
+        return F.hypot((lon - near["lon"]) * mx, (lat - near["lat"]) * my)
 
-    ends = F.concat(F.slice(line, F.lit(2), F.size(line)), F.slice(line, -1, 1))
-    return F.array_min(F.transform(F.arrays_zip(line.alias("a"), ends.alias("b")), to_piece))
+    # one pass for each step, so that what later steps use several times is worked out once
+    pieces = F.arrays_zip(line.alias("a"), F.concat(F.slice(line, F.lit(2), F.size(line)), F.slice(line, -1, 1)).alias("b"))
+    for step in (scaled, nearest, place, metres):
+        pieces = F.transform(pieces, step)
+    return F.array_min(pieces)
 
 
 def stop_offsets(segments: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:
