@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 import tracemalloc
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -144,6 +145,22 @@ def test_each_phrase_hash_reaches_one_slot_a_bounded_number_of_times(spark, monk
     assert phrases.unpack(phrases.pack(numbers)).tolist() == numbers.tolist()
 
 
+def test_phrase_counts_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    texts = spark.createDataFrame([("one two three four", "en")] * 20, "text string, lang string").repartition(4)
+    counts, _ = phrases.frequent_phrases(texts, 3, 10)
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < until:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not left and counts.count() == 9
+
+
 def test_collocation_scores_beyond_64_bits(spark):
     counts = spark.createDataFrame([("aa", 2, "x y", 5_000_000_000), ("aa", 1, "x", 5_000_000_001), ("aa", 1, "y", 5_000_000_000)], "lang string, size int, phrase string, n long")
     words = spark.createDataFrame([("aa", 10_000_000_001)], "lang string, n long")
