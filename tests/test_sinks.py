@@ -83,3 +83,19 @@ def test_migration_keeps_what_it_rejects(spark, small_dir, scratch):
     assert moved.columns == stored.columns and moved.count() == 50
     assert moved.where("date_modified IS NOT NULL OR train_number IS NOT NULL").isEmpty()
     assert [r.route_id for r in spark.read.parquet(f"{scratch}/rejected").collect()] == [None]
+
+
+def test_keyed_table_splits_a_frequent_value_read_by_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "PART_ROWS", 1000)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")  # else parts as small as these end in one file again
+    try:
+        rows = spark.range(0, 20_000, 1, 1).selectExpr("IF(id % 10 = 0, NULL, IF(id < 15000, 'trunk', 'r' || id % 7)) AS route", "id")
+        out = S.write_keyed_table(rows, f"{scratch}/keyed", "route")
+    finally:
+        spark.conf.set(joined, before)
+    assert sorted(r["id"] for r in out.collect()) == list(range(20_000))
+    assert out.exceptAll(rows).isEmpty()
+    files = out.where("route = 'trunk'").groupBy("_metadata.file_path").count().collect()
+    assert max(r["count"] for r in files) < 13_500 / 2

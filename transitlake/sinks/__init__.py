@@ -17,20 +17,37 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.plans.store import clustered, list_dir, path_exists
 
 #: Rows per database batch and the most connections writing at once.
 JDBC_BATCH_ROWS = 2000
 JDBC_MAX_CONNECTIONS = 10
+#: Most rows of one value of the distribution column that are sorted as one part.
+PART_ROWS = 500_000
 #: Table in each snapshot that lists its tables; written last.
 CONTENTS = "contents"
 _SNAPSHOT = re.compile(r"snapshot-(\d+)$")
 
 
 def write_keyed_table(df: DataFrame, path: str, distribution: str | None, mode: str = "errorifexists") -> DataFrame:
-    """Store ``df`` at ``path`` clustered by its distribution column; return it read back."""
-    clustered(df, distribution).write.mode(mode).parquet(path)
+    """Store ``df`` at ``path`` clustered by its distribution column; return it read back.
+
+    The rows of a frequent value are dealt to parts by their hash. The planner
+    alone could split them only where the tasks that read them end, so a file
+    read by one task would leave the whole value to one sort.
+    """
+    if distribution is None:
+        rows = df
+    else:
+        counts = df.groupBy(F.col(distribution).alias("_value")).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("_parts"))
+        frequent = F.broadcast(counts.where("_parts > 1"))
+        hashed = F.xxhash64(*[c for c, kind in df.dtypes if "map<" not in kind])
+        part = F.pmod(hashed, F.coalesce("_parts", F.lit(1))).alias("_part")
+        parts = df.join(frequent, F.col(distribution).eqNullSafe(F.col("_value")), "left").select(*df.columns, part)
+        rows = parts.hint("rebalance", distribution, "_part").sortWithinPartitions(distribution).drop("_part")
+    rows.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
