@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from transitlake.operators.diff import table_diff
+from transitlake.operators import keyfilter
+from transitlake.operators.diff import table_diff, without_equal_rows
 
 SCHEMA = "k1 string, k2 int, a string, b int"
 COLUMNS = ["a", "b"]
@@ -57,6 +58,20 @@ def test_diff_matches_dictionary_comparison(spark, seed):
     assert sorted(as_rows(got), key=key_order) == sorted(brute_diff(old, new), key=key_order)
 
 
+@pytest.mark.parametrize("seed", [6, 7])
+def test_diff_of_large_versions_matches_dictionary_comparison(spark, seed, monkeypatch):
+    monkeypatch.setattr(keyfilter, "LARGE_TABLE", 1)
+    test_diff_matches_dictionary_comparison(spark, seed)
+
+
+def test_rows_equal_in_both_versions_are_not_joined(spark):
+    old = spark.range(50_000).selectExpr("'x' AS k1", "CAST(id AS int) AS k2", "'p' AS a", "CAST(NULL AS int) AS b", "CAST(NULL AS string) AS c")
+    moved = old.selectExpr("k1", "k2", "IF(k2 % 1000 = 0, NULL, a) AS a", "b", "IF(k2 % 1000 = 0, a, NULL) AS c")
+    before, after = without_equal_rows(old, moved, ["k1", "k2"], ["a", "b", "c"])
+    assert before.where("k2 % 1000 = 0").count() == after.where("k2 % 1000 = 0").count() == 50
+    assert before.count() < 1000 and after.count() < 1000
+
+
 def test_equal_versions_have_no_difference(spark):
     rows = [("x", 1, None, 2), ("y", None, "p", None)]
     df = spark.createDataFrame(rows, SCHEMA)

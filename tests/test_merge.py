@@ -6,7 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from transitlake.operators import keyfilter
 from transitlake.operators import merge as M
 
 OLD = dt.datetime(2024, 1, 1)
@@ -47,6 +49,24 @@ def test_folded_changes_equal_replay(spark, seed):
     assert sorted(tuple(r) for r in got) == replay(store, loads, tombs)
 
 
+@pytest.mark.parametrize("slots", [2, 1 << 28])
+def test_changes_to_a_large_table_equal_replay(spark, slots, monkeypatch):
+    monkeypatch.setattr(keyfilter, "LARGE_TABLE", 1)
+    monkeypatch.setattr(keyfilter, "MOST_SLOTS", slots)
+    test_folded_changes_equal_replay(spark, 15)
+
+
+def test_few_stored_rows_are_joined_with_few_changes(spark):
+    store = spark.range(100_000).selectExpr("IF(id % 50 = 0, NULL, 'r' || id % 7) AS route", "id")
+    changes = store.where("id % 100 = 1")
+    hashed = F.xxhash64("route", "id")
+    found = keyfilter.key_filter(changes, hashed, changes.count())
+    passing = found.passing(store, hashed)
+    assert changes.exceptAll(passing).isEmpty() and passing.count() < 10_000
+    assert passing.unionAll(found.others(store, hashed)).exceptAll(store).isEmpty()
+    assert passing.count() + found.others(store, hashed).count() == 100_000
+
+
 def test_upsert_and_delete(spark):
     s = spark.createDataFrame([(1, "a", OLD), (2, "b", OLD)], "k int, v string, date_imported timestamp")
     ch = spark.createDataFrame([(2, None, "x.zip"), (3, "c", "x.zip")], "k int, v string, archive string")

@@ -10,6 +10,8 @@ one in (archive, phase) order, where phase 0 is removal and 1 is load. The fold
 is a grouped ``max_by``, so partial aggregation shrinks hot keys before the
 shuffle. The folded changes are then applied to the store in one pass:
 
+* rows of a large store that no change can concern are told apart where they are
+  read (see ``keyfilter``) and go straight to the result;
 * a plain left join of the store with the folded changes (the adaptive planner
   broadcasts the changes when their measured size is small, so the large store
   is streamed, never shuffled);
@@ -27,6 +29,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.operators import keyfilter
+from transitlake.plans.store import materialize
+
 REMOVE, LOAD = 0, 1
 
 
@@ -79,6 +84,7 @@ def apply_folded(
 ) -> DataFrame:
     """Apply folded changes to a keyed store; returns the new table (``cols`` + ``stamp``).
 
+    ``folded`` is read several times, so it should be materialized.
     With an ``observation``, the write of the result also counts the stored rows
     that end deleted (``rows_deleted``), that a removal hit at any point
     (``rows_removed``, re-loaded ones included) and that are overwritten
@@ -86,6 +92,13 @@ def apply_folded(
     """
     now_col = F.lit(now).cast("timestamp")
     value_cols = [c for c in cols if c not in keys]
+    out_cols = [*cols, stamp]
+    untouched = None
+    if store.count() >= keyfilter.LARGE_TABLE:
+        types = dict(store.dtypes)
+        hashed = F.xxhash64(*[F.col(k).cast(types[k]) for k in keys])
+        changed_keys = keyfilter.key_filter(folded, hashed, folded.count())
+        store, untouched = changed_keys.passing(store, hashed), changed_keys.others(store, hashed).select(*out_cols)
     joined = store.join(folded, list(keys), "left")
     changed = F.coalesce(F.col("_changed"), F.lit(False))
     if observation is not None:
@@ -110,14 +123,14 @@ def apply_folded(
         *[F.col("_row")[c].alias(c) for c in value_cols],
         now_col.alias(stamp),
     )
-    out_cols = [*cols, stamp]
-    return existing.select(*out_cols).unionByName(inserted.select(*out_cols))
+    merged = existing.select(*out_cols).unionByName(inserted.select(*out_cols))
+    return merged if untouched is None else merged.unionByName(untouched)
 
 
 def upsert_by_key(store: DataFrame, changes: DataFrame, keys: Sequence[str], cols: Sequence[str], now) -> DataFrame:
     """Insert new keys and overwrite every supplied column of known keys, nulls included."""
     events = change_events(changes, None, keys, cols, store)
-    return apply_folded(store, fold_changes(events, keys), keys, cols, now)
+    return apply_folded(store, materialize(fold_changes(events, keys)), keys, cols, now)
 
 
 def delete_by_key(store: DataFrame, tombstones: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -143,7 +156,7 @@ def apply_changes(
     if loads is None and tombstones is None:
         return store
     events = change_events(loads, tombstones, keys, cols, store)
-    return apply_folded(store, fold_changes(events, keys), keys, cols, now, observation=observation)
+    return apply_folded(store, materialize(fold_changes(events, keys)), keys, cols, now, observation=observation)
 
 
 def change_history(
