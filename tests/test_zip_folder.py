@@ -12,6 +12,7 @@ from transitlake.jobs import archive as A
 from transitlake.jobs.common import Inputs
 from transitlake.jobs.folder import import_zip_folder
 from transitlake.jobs.imports import import_routes
+from transitlake.operators.decode import dedupe_by_key
 from transitlake.plans.store import TableStore
 from transitlake.sources.tables import STORED_TABLES
 
@@ -64,6 +65,20 @@ def test_counts_are_those_of_single_archives(spark, zips, small_dir, scratch):
         assert tuple(found[name])[2:] == tuple(sum(row[i] for row in rows) for i in (1, 2, 3))
 
 
+def test_counts_are_not_worked_out_again_when_read(spark, zips, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/store", small_dir, STORED_TABLES)
+    result = import_zip_folder(spark, zips, Inputs(spark, small_dir), store, include=["route"])
+    assert "parquet" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_first_records_are_found_by_key_alone(spark):
+    rows = spark.createDataFrame([("a", 1, 0, "x"), ("a", 1, 1, "y"), ("a", None, 2, "z"), ("a", None, 3, None)], "archive string, k int, first_ord long, v string")
+    first = dedupe_by_key(rows, ["k"])
+    assert first.columns == rows.columns
+    assert {tuple(r) for r in first.collect()} == {("a", 1, 0, "x"), ("a", None, 2, "z")}
+    assert "min_by" not in first.select("archive", "k")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_archives_after_a_failure_stay_pending(spark, zips, small_dir, scratch, monkeypatch):
     apply_table = A.apply_table
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake import layouts as L
@@ -32,7 +32,7 @@ from transitlake.plans.imports import (
     value_columns,
 )
 from transitlake.plans.records import member_records
-from transitlake.plans.store import TableStore
+from transitlake.plans.store import TableStore, materialize
 from transitlake.sources.catalog import selected_tables
 
 #: The five tables that earlier imports stored, by layout.
@@ -90,9 +90,13 @@ class Ledger:
         self.store.append(LEDGER_EVENTS, df)
 
 
-def archive_counts(rows: DataFrame, name: str) -> DataFrame:
-    """Number of rows of each archive: ``archive``, ``what`` (the given name), ``rows``."""
-    return rows.groupBy("archive").agg(F.count(F.lit(1)).alias("rows")).withColumn("what", F.lit(name))
+def archive_counts(rows: DataFrame, *names: Column) -> DataFrame:
+    """Number of rows of each archive by what they count as: ``archive``, ``what``, ``rows``.
+
+    A row counts once under each of the ``names`` that is not null for it.
+    """
+    named = rows.select("archive", F.explode(F.array_compact(F.array(*names))).alias("what"))
+    return named.groupBy("archive", "what").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def apply_table(
@@ -121,7 +125,8 @@ def apply_table(
         store.append("_quarantine", rejects.withColumn("table_name", F.lit(layout.table)))
         if tally is not None:
             good = D.good(typed.where(F.col("member") == layout.data_member))
-            tally += [archive_counts(D.dedupe_by_key(good, layout.key), "rows_loaded"), archive_counts(rejects, "rows_rejected")]
+            loaded = archive_counts(D.dedupe_by_key(good, layout.key), F.lit("rows_loaded"))
+            tally.append(materialize(loaded.unionByName(archive_counts(rejects, F.lit("rows_rejected")))))
         table = replace_whole_table(store.spark, lines, layout, archives, now, records)
         out = write_table(store, layout, table)
         if not report:
@@ -138,9 +143,10 @@ def apply_table(
     store.append("_quarantine", changes.rejects.withColumn("table_name", F.lit(layout.table)))
     if tally is not None:
         history = M.change_history(before, loads, tombs, layout.key)
-        tally += [archive_counts(history.where("deleted"), "rows_deleted"), archive_counts(changes.rejects, "rows_rejected")]
-        if loads is not None:
-            tally.append(archive_counts(loads, "rows_loaded"))
+        # an archive loads a key at most once, so its loaded rows are the keys that it inserted or updated
+        loaded, deleted = F.when(F.col("inserted") | F.col("updated"), "rows_loaded"), F.when(F.col("deleted"), "rows_deleted")
+        counts = archive_counts(history, loaded, deleted)
+        tally.append(materialize(counts.unionByName(archive_counts(changes.rejects, F.lit("rows_rejected")))))
     written = len(store.versions(layout.stored_name or layout.table))
     out = merge_into_store(store, layout, loads, tombs, now, observation)
     if not report:

@@ -147,9 +147,11 @@ def dedupe_by_key(
     """One row per key within ``scope``: the row with the smallest (or largest) ``order``.
 
     Implemented as a grouped ``min_by``/``max_by`` so that partial aggregation
-    reduces a hot key on the map side before the shuffle.
+    reduces a hot key on the map side before the shuffle. The key itself is taken
+    from the groups, so a reader of the keys alone shuffles no other column.
     """
-    cols = [c for c in df.columns]
+    group = [*scope, *keys]
+    rest = [c for c in df.columns if c not in group]
     pick = F.min_by if keep == "first" else F.max_by
-    grouped = df.groupBy(*scope, *keys).agg(pick(F.struct(*cols), F.col(order)).alias("_row"))
-    return grouped.select("_row.*")
+    grouped = df.groupBy(*group).agg(pick(F.struct(*rest), F.col(order)).alias("_row"))
+    return grouped.select(*[F.col(c) if c in group else F.col("_row")[c].alias(c) for c in df.columns])
