@@ -43,6 +43,21 @@ def test_history_matches_replay(spark):
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, replay(stored, {"loaded": loaded, "removed": removed}, archives)))
 
 
+def test_unchanged_rows_are_not_ordered(spark):
+    """They skip the windows, while null, repeated and contradicting keys keep their spans."""
+    stored = [(None, 1), (None, 1), (1, 1), (2, 1), (2, 1), (3, 1), (3, 2), (4, None), (5, 1), *((k, k) for k in range(10, 60))]
+    loaded = [("a", 1, 2), ("b", None, 3), ("b", 5, 1), ("b", 7, None)]
+    loads = spark.createDataFrame(loaded, "archive string, k int, v int")
+    gone = spark.createDataFrame([("b", 5), ("c", 1), ("c", 8)], "archive string, k int")
+    found = value_history(spark.createDataFrame(stored, "k int, v int"), loads, gone, ["k"], ["k", "v"])
+    expected = {(None, 1, None, "b", 1), (None, 2, "b", None, 3), (1, 1, None, "a", 1), (1, 2, "a", "c", 2), (2, 1, None, None, 1)}
+    expected |= {(4, 1, None, None, None), (5, 1, None, None, 1), (7, 1, "b", None, None)} | {(k, 1, None, None, k) for k in range(10, 60)}
+    rows = [tuple(r) for r in found.collect()]
+    assert sorted(repr(r) for r in rows if r[0] != 3) == sorted(map(repr, expected))
+    assert sorted((r[1], r[4]) for r in rows if r[0] == 3) in ([(1, 1), (2, 2)], [(1, 2), (2, 1)])  # in either order
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_departure_history_begins_and_ends_with_the_table(spark, small_dir):
     history = imports.departure_history(spark, small_dir).cache()
     stored = spark.read.parquet(f"{small_dir}/departures.parquet").drop("date_imported")

Keep unchanged departures out of the shuffle in departure_history

Symptom: departure_history shuffled and sorted every stored departure with all its columns, though most never change, and sent each change through a second shuffle.
Evidence: over an input of 0.01 GB (259,154 departures) it wrote 52 MB of shuffle data.
Fix: Rows whose key no archive names and that are stored once are told apart where they are read and go straight to the result. The filter for that never outgrows 32 MB. The ordered rows no longer carry their key twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1278 -> 1326 s, shuffle 5.55 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.67 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 5596 -> 5996 s, shuffle 33.35 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 10.03 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 671 -> 538 MB; with hot keys, at 1 GB of input CPU 1444 -> 1469 s, shuffle 5.53 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.66 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -205,14 +205,31 @@ def value_history(
     order. ``version`` numbers the spans of a key; ``known_from`` is null for
     values that were stored, ``known_to`` for those that still hold. An archive
     that removes a key and loads equal values again doesn't end a span. A key
-    has at most one event for each archive, so no window grows with the table.
+    has few events for each archive, so no window grows with the table.
+
+    Most keys of a large table never change. Their rows are told apart where they
+    are read and go straight to the result, so they are not shuffled. Keys that are
+    stored more than once take the long way, where equal rows become one span.
     """
     values = [c for c in cols if c not in keys]
-    events = change_events(loads, tombstones, keys, cols, store)
-    events = events.groupBy(*keys, "archive").agg(F.max_by(F.struct("row"), "phase")["row"].alias("row"))
-    stored = store.select(*keys, F.lit(None).cast("string").alias("archive"), F.struct(*cols).alias("row"))
-    in_order = Window.partitionBy(*keys).orderBy("archive")
-    states = stored.unionByName(events).withColumn("before", F.lag("row").over(in_order))
+    events = change_events(loads, tombstones, keys, values, store)
+    types = dict(store.dtypes)
+    hashed = F.xxhash64(*[F.col(k).cast(types[k]) for k in keys]).alias("_key")
+    repeated = store.groupBy(hashed).count().where("count > 1").select("_key")
+    followed = materialize(events.select(hashed).unionAll(repeated))
+    found = keyfilter.key_filter(followed, F.col("_key"), followed.count())
+    once = [F.lit(1).alias("version"), *[F.lit(None).cast("string").alias(c) for c in ("known_from", "known_to")]]
+    unchanged = found.others(store, hashed).select(*keys, *once, *values)
+    stored = found.passing(store, hashed).select(
+        *keys, F.lit(None).cast("string").alias("archive"), F.lit(LOAD).alias("phase"), F.struct(*values).alias("row")
+    )
+    by_key = Window.partitionBy(*keys)
+    in_order = by_key.orderBy("archive")
+    # what an archive loads takes the place of what it removes
+    states = stored.unionByName(events).withColumn("next", F.lead("archive").over(by_key.orderBy("archive", "phase")))
+    states = states.where(F.coalesce(F.col("next") != F.col("archive"), F.lit(True)))
+    states = states.withColumn("before", F.lag("row").over(in_order))
     changes = states.where(~F.col("row").eqNullSafe(F.col("before"))).withColumn("known_to", F.lead("archive").over(in_order))
     spans = changes.where("row IS NOT NULL").withColumn("version", F.row_number().over(in_order))
-    return spans.select(*keys, "version", F.col("archive").alias("known_from"), "known_to", *[F.col("row")[c].alias(c) for c in values])
+    spans = spans.select(*keys, "version", F.col("archive").alias("known_from"), "known_to", *[F.col("row")[c].alias(c) for c in values])
+    return spans.unionByName(unchanged)
