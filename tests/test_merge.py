@@ -56,6 +56,26 @@ def test_changes_to_a_large_table_equal_replay(spark, slots, monkeypatch):
     test_folded_changes_equal_replay(spark, 15)
 
 
+@pytest.mark.parametrize("large", [1, 1000])
+def test_null_and_repeated_keys(spark, large, monkeypatch):
+    """A null key matches no other, and a change applies to every copy of a stored key."""
+    monkeypatch.setattr(keyfilter, "LARGE_TABLE", large)
+    store = [(None, 1, "a"), (1, 1, "b"), (1, 1, "b"), (2, 1, "c"), (2, 1, "c"), (3, 1, "d"), (3, 1, "d")]
+    s = spark.createDataFrame([(*row, OLD) for row in store], "k int, l int, v string, date_imported timestamp")
+    loads = spark.createDataFrame([(None, 1, "x", "a.zip"), (1, 1, None, "a.zip"), (4, 1, "y", "a.zip")], "k int, l int, v string, archive string")
+    gone = spark.createDataFrame([(None, 1, "a.zip"), (2, 1, "a.zip"), (5, 1, "a.zip")], "k int, l int, archive string")
+    found = M.apply_changes(s, loads, gone, ["k", "l"], ["k", "l", "v"], NOW).collect()
+    expected = [(None, 1, "a", OLD), (None, 1, "x", NOW), (1, 1, None, OLD), (1, 1, None, OLD), (3, 1, "d", OLD), (3, 1, "d", OLD), (4, 1, "y", NOW)]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
+
+
+def test_a_merge_reads_a_small_table_once(spark, scratch):
+    spark.range(20).selectExpr("id AS k", "id AS v", "current_timestamp() AS date_imported").write.parquet(f"{scratch}/table")
+    changes = spark.createDataFrame([(1, 2, "a.zip"), (30, 3, "a.zip")], "k long, v long, archive string")
+    merged = M.upsert_by_key(spark.read.parquet(f"{scratch}/table"), changes, ["k"], ["k", "v"], NOW)
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1 and merged.count() == 21
+
+
 def test_few_stored_rows_are_joined_with_few_changes(spark):
     store = spark.range(100_000).selectExpr("IF(id % 50 = 0, NULL, 'r' || id % 7) AS route", "id")
     changes = store.where("id % 100 = 1")

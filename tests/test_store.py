@@ -41,6 +41,17 @@ def test_the_number_of_a_broken_version_is_not_used_again(spark, scratch):
     assert store.versions("stops") == [1, 3]
 
 
+def test_rows_are_counted_for_every_version(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    assert store.row_count("stops") == 0
+    store.write("stops", spark.range(3))
+    with pytest.raises(ZeroDivisionError), store.together():
+        store.write("stops", spark.range(5))
+        assert store.row_count("stops") == 5
+        1 / 0
+    assert store.row_count("stops") == 3
+
+
 def test_removals_without_loads(spark):
     stamp = dt.datetime(2024, 1, 1)
     store = spark.createDataFrame([(1, "a", stamp), (2, "b", stamp)], "k int, v string, date_imported timestamp")

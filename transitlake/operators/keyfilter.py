@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of a table from which its joins with changes are filtered first.
-LARGE_TABLE = 1_000_000
+LARGE_TABLE = 100_000
 #: Slots for each key, and the most slots of a bitmap (32 MB).
 SLOTS_PER_KEY = 16
 MOST_SLOTS = 1 << 28

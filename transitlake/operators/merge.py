@@ -11,12 +11,9 @@ is a grouped ``max_by``, so partial aggregation shrinks hot keys before the
 shuffle. The folded changes are then applied to the store in one pass:
 
 * rows of a large store that no change can concern are told apart where they are
-  read (see ``keyfilter``) and go straight to the result;
-* a plain left join of the store with the folded changes (the adaptive planner
-  broadcasts the changes when their measured size is small, so the large store
-  is streamed, never shuffled);
-* new keys are found by a semi join of the store's key columns with the change
-  keys, then an anti join of the changes with that (small) match set.
+  read (see ``keyfilter``) and go straight to the result, so they are not shuffled;
+* one full outer join of the other rows with the folded changes updates and
+  deletes the known keys and inserts the new ones.
 
 ``date_imported`` is set when a key is inserted, survives updates and is reset
 when a removal and a later load re-create the key.
@@ -81,49 +78,38 @@ def apply_folded(
     now,
     stamp: str = "date_imported",
     observation=None,
+    stored_rows: int | None = None,
 ) -> DataFrame:
     """Apply folded changes to a keyed store; returns the new table (``cols`` + ``stamp``).
 
-    ``folded`` is read several times, so it should be materialized.
+    ``folded`` is read several times, so it should be materialized. The store is
+    counted unless ``stored_rows`` says about how many rows it has.
     With an ``observation``, the write of the result also counts the stored rows
     that end deleted (``rows_deleted``), that a removal hit at any point
     (``rows_removed``, re-loaded ones included) and that are overwritten
     (``rows_updated``).
     """
     now_col = F.lit(now).cast("timestamp")
-    value_cols = [c for c in cols if c not in keys]
-    out_cols = [*cols, stamp]
     untouched = None
-    if store.count() >= keyfilter.LARGE_TABLE:
+    if (store.count() if stored_rows is None else stored_rows) >= keyfilter.LARGE_TABLE:
         types = dict(store.dtypes)
         hashed = F.xxhash64(*[F.col(k).cast(types[k]) for k in keys])
         changed_keys = keyfilter.key_filter(folded, hashed, folded.count())
-        store, untouched = changed_keys.passing(store, hashed), changed_keys.others(store, hashed).select(*out_cols)
-    joined = store.join(folded, list(keys), "left")
+        store, untouched = changed_keys.passing(store, hashed), changed_keys.others(store, hashed).select(*cols, stamp)
+    joined = store.withColumn("_stored", F.lit(True)).join(folded, list(keys), "full_outer")
+    stored = F.col("_stored").isNotNull()
     changed = F.coalesce(F.col("_changed"), F.lit(False))
+    loaded = changed & F.col("_is_load")
     if observation is not None:
         joined = joined.observe(
             observation,
-            F.count_if(changed & ~F.col("_is_load")).alias("rows_deleted"),
-            F.count_if(changed & F.col("_is_load")).alias("rows_updated"),
-            F.count_if(changed & F.col("_had_removal")).alias("rows_removed"),
+            F.count_if(stored & changed & ~F.col("_is_load")).alias("rows_deleted"),
+            F.count_if(stored & loaded).alias("rows_updated"),
+            F.count_if(stored & changed & F.col("_had_removal")).alias("rows_removed"),
         )
-    survivors = joined.filter(~changed | F.col("_is_load"))
-    loaded = changed & F.col("_is_load")
-    kept_stamp = F.when(loaded & F.col("_had_removal"), now_col).otherwise(F.col(stamp))
-    existing = survivors.select(
-        *[F.col(k) for k in keys],
-        *[F.when(loaded, F.col("_row")[c]).otherwise(F.col(c)).alias(c) for c in value_cols],
-        kept_stamp.alias(stamp),
-    )
-    loads = folded.filter(F.col("_is_load"))
-    matched = store.select(*keys).join(loads.select(*keys), list(keys), "left_semi")
-    inserted = loads.join(matched, list(keys), "left_anti").select(
-        *[F.col(k) for k in keys],
-        *[F.col("_row")[c].alias(c) for c in value_cols],
-        now_col.alias(stamp),
-    )
-    merged = existing.select(*out_cols).unionByName(inserted.select(*out_cols))
+    values = {c: F.when(loaded, F.col("_row")[c]).otherwise(F.col(c)).alias(c) for c in cols if c not in keys}
+    stamped = F.when(loaded & (~stored | F.col("_had_removal")), now_col).otherwise(F.col(stamp)).alias(stamp)
+    merged = joined.filter(~changed | F.col("_is_load")).select(*[values.get(c, c) for c in cols], stamped)
     return merged if untouched is None else merged.unionByName(untouched)
 
 

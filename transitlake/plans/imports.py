@@ -156,8 +156,8 @@ def merge_into_store(
     if touched == [] or (touched is None and name in store.tables() and folded.isEmpty()):
         return current
     before = strip_store(current if touched is None else store.read(name, touched), layout)
-    merged = finish_table(M.apply_folded(before, folded, keys, cols, now, observation=observation), layout)
-    return store.write(name, merged, layout.distribution, by, touched)
+    merged = M.apply_folded(before, folded, keys, cols, now, observation=observation, stored_rows=store.row_count(name))
+    return store.write(name, finish_table(merged, layout), layout.distribution, by, touched)
 
 
 def replace_whole_table(
